@@ -14,8 +14,9 @@ The helpers here instead
    values for an even count) exactly as ``(a + b) / 2``.
 
 Moments (count, min, max, mean, sample standard deviation) come from the same
-histogram in the same pass: a second window level centres the values on the
-group mean before squaring, which keeps the variance numerically stable.
+histogram in the same pass: the sum runs in ascending value order, so the mean
+is deterministic, and a further window level centres the values on the group
+mean before squaring, which keeps the variance numerically stable.
 """
 
 from __future__ import annotations
@@ -53,30 +54,37 @@ def rate_summary(
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, *extra, value)
         .agg(F.count(F.lit(1)).alias(_HIST))
+        .withColumnRenamed(value, "__v")
     )
     part = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    ordered = part.orderBy(F.col(value)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = part.orderBy(F.col("__v"))
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     c = F.col(_HIST)
-    v = F.col(value)
+    v = F.col("__v")
+    # All window levels share one partitioning and one ordering, so the group
+    # is shuffled once and sorted once.
     staged = hist.select(
         *keys,
         *extra,
-        v.alias("__v"),
+        v,
         c,
-        F.sum(c).over(part).alias("__n"),
-        F.sum(v * c).over(part).alias("__sum"),
-        F.min(v).over(part).alias("__min"),
-        F.max(v).over(part).alias("__max"),
-        F.sum(c).over(ordered).alias("__cum"),
+        F.sum(c).over(whole).alias("__n"),
+        F.first(v).over(whole).alias("__min"),
+        F.last(v).over(whole).alias("__max"),
+        F.sum(c).over(running).alias("__cum"),
+        F.sum(v * c).over(running).alias("__run"),
         *(
-            [F.size(F.collect_set(F.col(distinct_of)).over(part)).alias("__distinct")]
+            [F.size(F.collect_set(F.col(distinct_of)).over(whole)).alias("__distinct")]
             if distinct_of
             else []
         ),
     )
-    mean = F.col("__sum") / F.col("__n")
-    staged = staged.withColumn("__mean", mean).withColumn(
-        "__ss", F.sum(F.col(_HIST) * F.pow(F.col("__v") - F.col("__mean"), 2)).over(part)
+    # The sum is accumulated in ascending value order, so the mean does not
+    # depend on the order in which shuffle blocks arrive.
+    staged = staged.withColumn("__sum", F.last("__run").over(whole))
+    staged = staged.withColumn("__mean", F.col("__sum") / F.col("__n")).withColumn(
+        "__ss", F.sum(F.col(_HIST) * F.pow(F.col("__v") - F.col("__mean"), 2)).over(whole)
     )
     n = F.col("__n")
     lo_rank = F.floor((n - 1) / 2) + 1

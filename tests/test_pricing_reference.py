@@ -1,0 +1,40 @@
+"""Every pricing job with reference SQL returns the same rows as the SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from tallyrate.plans import pricing
+from tallyrate.plans.reference import reference_sql
+
+from .compare import assert_same_rows, duck_rows
+from .conftest import data_dir
+
+PRICING = [
+    "lowest_median_hospital", "global_code_median", "hospital_code_median_max", "global_code_min",
+    "hospital_plan_count", "hospitals_missing_code", "hospital_code_median", "code_rates_ascending",
+    "records_per_hospital", "highest_single_rate", "network_median_compare", "payer_rates_at_network",
+    "lowest_median_network", "payer_network_by_hospital", "median_high_low_ratio", "state_group_compare",
+    "lowest_median_payer", "network_spread_stats", "top_code_types", "lowest_hospital_payer_class",
+    "payer_median_by_class", "lowest_median_per_code", "share_over_threshold", "widest_payer_spread",
+    "top_bottom_hospitals", "class_share_by_network", "widest_procedure_ratio", "steerage_savings",
+    "network_market_position", "network_percentile_rank", "size_median_correlation", "market_summary",
+    "payer_breakdown", "code_hospital_medians", "network_code_medians", "network_case",
+]
+ORDERED = {"code_rates_ascending"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", PRICING)
+def test_matches_reference_sql(spark, name, scale):
+    folder = data_dir(scale)
+    df = getattr(pricing, f"run_{name}")(spark, folder)
+    cols, want = duck_rows(folder, reference_sql(name))
+    assert df.columns == cols
+    got = [tuple(r) for r in df.collect()]
+    if name in ORDERED:
+        # rows equal in the sort keys may come in any order: compare the key sequence
+        got_keys = [(r[4], r[0], r[1]) for r in got]
+        want_keys = [(r[4], r[0], r[1]) for r in want]
+        assert got_keys == want_keys
+    assert_same_rows(got, want)
