@@ -16,9 +16,11 @@ _WS = (
 # Byte-order mark that some publishers put at the start of a file.
 BOM = "﻿"
 
-# One CSV field after a separator (or at line start): a double-quoted field
-# with "" escapes, or a run of non-comma characters.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its separator: a double-quoted field with "" escapes,
+# or a run of non-comma characters. Lines get a leading comma first, so that
+# every match is non-empty (an empty match would make the regex engine step
+# over the following separator).
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 # Em dash with spaces: the separator of a 'Payer — Plan' label.
 PLAN_SEPARATOR = " — "
@@ -75,7 +77,7 @@ def split_lines(c: Column | str) -> Column:
 
 def csv_fields(line: Column | str) -> Column:
     """Fields of one CSV line under double-quote rules ("" is a literal quote)."""
-    raw = F.regexp_extract_all(_col(line), F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
