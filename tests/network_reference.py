@@ -1,0 +1,107 @@
+"""Brute-force reading of in-network files and tables of contents with the
+json module, used only to check the Spark flattening row for row."""
+
+from __future__ import annotations
+
+import json
+
+from .charge_reference import rate, safe_date
+
+BOM = "﻿"
+
+
+def doc_of(content: str):
+    text = content[1:] if content.startswith(BOM) else content
+    try:
+        doc = json.loads(text)
+    except ValueError:
+        return None
+    return doc if isinstance(doc, dict) else None
+
+
+def _text(v):
+    if v is None:
+        return None
+    if isinstance(v, str):
+        return v
+    return json.dumps(v)
+
+
+def resolve(doc: dict) -> dict:
+    groups = {}
+    for g in doc.get("provider_references") or []:
+        gid = g.get("provider_group_id")
+        if gid is None:
+            continue
+        tin = g.get("tin") or {}
+        groups[_text(gid)] = ([_text(n) for n in (g.get("npi") or [])], tin.get("type") or "", tin.get("value") or "")
+    out = {}
+    for i, item in enumerate(doc.get("in_network") or [], 1):
+        for r, entry in enumerate(item.get("negotiated_rates") or [], 1):
+            refs = [_text(x) for x in (entry.get("provider_references") or [])]
+            npi = []
+            for ref in refs:
+                npi += groups.get(ref, ([], "", ""))[0]
+            chosen = None
+            for ref in refs:
+                if ref in groups and groups[ref][1] != "":
+                    chosen = ref
+                    break
+            if chosen is None and refs:
+                chosen = refs[-1]
+            if chosen is None:
+                gid, tt, tv = -1, "", ""
+            else:
+                _, tt, tv = groups.get(chosen, ([], "", ""))
+                gid = int(chosen)
+            out[(i, r)] = (npi[:50], gid, tt, tv)
+    return out
+
+
+def in_network_rows(file_id: int, content: str) -> list[tuple]:
+    doc = doc_of(content)
+    if doc is None:
+        return []
+    res = resolve(doc)
+    version = doc.get("version")
+    version = version if version is not None and str(version).strip() != "" else "unknown"
+    rows = []
+    for i, item in enumerate(doc.get("in_network") or [], 1):
+        for r, entry in enumerate(item.get("negotiated_rates") or [], 1):
+            npi, gid, tt, tv = res[(i, r)]
+            for p in entry.get("negotiated_prices") or []:
+                v = rate(_text(p.get("negotiated_rate")))
+                if v is None:
+                    continue
+                rows.append((
+                    file_id, doc.get("reporting_entity_name"), doc.get("reporting_entity_type"),
+                    safe_date(doc.get("last_updated_on")), version,
+                    item.get("billing_code_type") or "UNKNOWN", _text(item.get("billing_code")), item.get("name"),
+                    p.get("negotiated_type") or "", v, safe_date(p.get("expiration_date")),
+                    [_text(s) for s in (p.get("service_code") or [])], p.get("billing_class") or "",
+                    npi, gid, tt, tv, tv if tt == "ein" else "",
+                ))
+    return rows
+
+
+def toc_rows(toc_id: int, content: str, skip=("individual", "small_group")) -> list[tuple]:
+    doc = doc_of(content)
+    if doc is None:
+        return []
+    rows = []
+    for s, st in enumerate(doc.get("reporting_structure") or [], 1):
+        plans = st.get("reporting_plans")
+        if plans is None:
+            plans = [{"plan_name": "Unknown Plan", "plan_market_type": ""}]
+        for plan in plans:
+            name = plan.get("plan_name")
+            name = "Unknown Plan" if name is None else name
+            mtype = plan.get("plan_market_type") or ""
+            if mtype in skip:
+                continue
+            for f in st.get("in_network_files") or []:
+                loc = f.get("location")
+                if not loc:
+                    continue
+                rows.append((toc_id, s, name, mtype, loc, f.get("description") or ""))
+    return rows
