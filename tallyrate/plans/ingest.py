@@ -68,11 +68,8 @@ def file_ingest_id(file_id: Column, location: Column, landed_at: Column) -> Colu
 
 def standard_charge_rows(charge_files: DataFrame, registry: DataFrame) -> DataFrame:
     """Price rows of every landed standard-charge file (wide, tall, JSON)."""
-    layouts = C.file_layouts(charge_files)
-    wide = C.wide_csv_rows(layouts, registry).drop("line_no")
-    tall = C.tall_csv_rows(layouts, registry).drop("line_no")
-    js = C.json_charge_rows(layouts, registry)
-    return wide.unionByName(tall).unionByName(js)
+    csv = C.csv_price_rows(C.file_layouts(charge_files), registry).drop("line_no")
+    return csv.unionByName(C.json_charge_rows(charge_files, registry))
 
 
 def current_files(charge_files: DataFrame, rows: DataFrame) -> DataFrame:
@@ -105,28 +102,9 @@ def ingest_standard_charges(charge_files: DataFrame, registry: DataFrame) -> Dat
 # -- file checks ---------------------------------------------------------------
 
 
-def _charge_status(layouts: DataFrame) -> DataFrame:
-    docs = C.charges_json_documents(layouts).select("file_id", "valid")
-    return layouts.select("file_id", "content_bytes", "format").join(docs, "file_id", "left").select(
-        "file_id",
-        "format",
-        "content_bytes",
-        F.when(F.col("format") == C.FORMAT_JSON, F.when(F.col("valid"), "ok").otherwise("failed"))
-        .when(F.col("format").isin(C.FORMAT_SHORT, C.FORMAT_UNKNOWN), "skipped")
-        .otherwise("ok")
-        .alias("status"),
-    )
-
-
-def _layouts_with_size(charge_files: DataFrame) -> DataFrame:
-    sizes = charge_files.select("file_id", F.octet_length("content").cast("bigint").alias("content_bytes"))
-    return C.file_layouts(charge_files).join(sizes, "file_id")
-
-
 def ingest_stats(charge_files: DataFrame, network_files: DataFrame, registry: DataFrame) -> DataFrame:
     """Dry run: per landed file its parse outcome and row count; writes nothing."""
-    layouts = _layouts_with_size(charge_files)
-    status = _charge_status(layouts)
+    status = C.file_status(charge_files)
     charge_counts = standard_charge_rows(charge_files, registry).groupBy(
         F.col("source_file_id").alias("file_id")
     ).agg(F.count(F.lit(1)).alias("n"))
@@ -150,23 +128,33 @@ def ingest_stats(charge_files: DataFrame, network_files: DataFrame, registry: Da
 
 
 def corrupt_records(charge_files: DataFrame, network_files: DataFrame) -> DataFrame:
-    """Landed files that cannot be parsed, with the reason and byte size."""
-    status = _charge_status(_layouts_with_size(charge_files))
-    charge = status.where(
-        ((F.col("format") == C.FORMAT_JSON) & (F.col("status") == "failed")) | (F.col("format") == C.FORMAT_SHORT)
-    ).select(
+    """Landed files that cannot be parsed, with the reason and byte size.
+
+    Files are picked inside a generator (explode of a one-element array
+    when the file is bad) so the decoded document is not re-decoded by a
+    pushed-down filter."""
+    status = C.file_status(charge_files)
+    bad_charge = (F.col("format") == C.FORMAT_SHORT) | (
+        (F.col("format") == C.FORMAT_JSON) & (F.col("status") == "failed")
+    )
+    reason = F.when(F.col("format") == C.FORMAT_JSON, "invalid_json").otherwise("too_short")
+    charge = status.select(
         F.lit("charge").alias("source"),
         "file_id",
-        F.when(F.col("format") == C.FORMAT_JSON, "invalid_json").otherwise("too_short").alias("reason"),
-        F.col("content_bytes").alias("bytes"),
+        F.inline(F.when(bad_charge, F.array(F.struct(reason.alias("reason"), F.col("content_bytes").alias("bytes"))))),
+    )
+    docs = N.in_network_documents(network_files).join(
+        network_files.select("file_id", F.octet_length("content").cast("bigint").alias("size")), "file_id"
     )
-    sizes = network_files.select("file_id", F.octet_length("content").cast("bigint").alias("bytes"))
-    net = (
-        N.in_network_documents(network_files)
-        .where(~F.col("valid"))
-        .select("file_id")
-        .join(sizes, "file_id")
-        .select(F.lit("network").alias("source"), "file_id", F.lit("invalid_json").alias("reason"), "bytes")
+    net = docs.select(
+        F.lit("network").alias("source"),
+        "file_id",
+        F.inline(
+            F.when(
+                ~F.col("valid"),
+                F.array(F.struct(F.lit("invalid_json").alias("reason"), F.col("size").alias("bytes"))),
+            )
+        ),
     )
     return charge.unionByName(net)
 
@@ -230,12 +218,11 @@ def duplicate_landings(charge_files: DataFrame) -> DataFrame:
 
 
 def _csv_lines(charge_files: DataFrame, formats: Sequence[str]) -> DataFrame:
-    layouts = C.file_layouts(charge_files).where(F.col("format").isin(*formats))
-    return C.csv_data_lines(layouts)
+    return C.csv_data_lines(C.file_layouts(charge_files), formats)
 
 
 def _json_payers(charge_files: DataFrame) -> DataFrame:
-    items = C.json_items(C.file_layouts(charge_files))
+    items = C.json_items(charge_files)
     charges = items.select(F.explode("item.standard_charges").alias("ch"))
     return charges.select(F.col("ch.setting").alias("setting"), F.explode("ch.payers_information").alias("p"))
 
@@ -245,7 +232,7 @@ def billing_class_report(charge_files: DataFrame) -> DataFrame:
     csv = _csv_lines(charge_files, C.CSV_WITH_HEADER).select(
         field_at(F.col("fields"), F.col("p_setting")).alias("setting")
     )
-    items = C.json_items(C.file_layouts(charge_files))
+    items = C.json_items(charge_files)
     js = items.select(F.explode("item.standard_charges").alias("ch")).select(
         F.coalesce(F.col("ch.setting"), F.lit("")).alias("setting")
     )
@@ -297,14 +284,12 @@ def plan_label_report(charge_files: DataFrame) -> DataFrame:
     """Every distinct (rule, payer, plan) with its plan label."""
     wide = C.payer_plan_discovery(charge_files).select(F.lit("wide").alias("rule"), "payer", "plan")
     fields = F.col("fields")
+    payer = strip_ws(field_at(fields, F.col("p_payer_name")))
+    pair = F.struct(payer.alias("payer"), strip_ws(field_at(fields, F.col("p_plan_name"))).alias("plan"))
     tall = (
         _csv_lines(charge_files, (C.FORMAT_TALL,))
-        .select(
-            F.lit("tall").alias("rule"),
-            strip_ws(field_at(fields, F.col("p_payer_name"))).alias("payer"),
-            strip_ws(field_at(fields, F.col("p_plan_name"))).alias("plan"),
-        )
-        .where(F.col("payer") != "")
+        .select(F.explode(F.when(payer != "", F.array(pair))).alias("t"))
+        .select(F.lit("tall").alias("rule"), "t.payer", "t.plan")
     )
     js = _json_payers(charge_files).select(
         F.lit("json").alias("rule"), strip_ws(F.col("p.payer_name")).alias("payer"), strip_ws(F.col("p.plan_name")).alias("plan")
@@ -321,8 +306,8 @@ def plan_label_report(charge_files: DataFrame) -> DataFrame:
 def publication_date_report(charge_files: DataFrame) -> DataFrame:
     """Every distinct publication-date text of charge files with its date."""
     csv = C.csv_header_meta(charge_files).select(F.col("last_updated_on").alias("raw"))
-    docs = C.charges_json_documents(C.file_layouts(charge_files)).where("valid")
-    js = docs.select(F.col("doc.last_updated_on").alias("raw"))
+    docs = C.json_documents(charge_files)
+    js = docs.select(F.explode(F.when(F.col("valid"), F.array("doc.last_updated_on"))).alias("raw"))
     texts = csv.unionByName(js).where(F.col("raw").isNotNull()).distinct()
     return texts.select("raw", safe_date(F.col("raw")).alias("date"))
 
@@ -395,7 +380,7 @@ def run_ingest_tall_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_ingest_charges_json(spark: SparkSession, folder: str) -> DataFrame:
     files, reg = _read(spark, folder, CHARGE_FILES, HOSPITAL_REGISTRY)
-    return C.json_charge_rows(C.file_layouts(files), reg)
+    return C.json_charge_rows(files, reg)
 
 
 def run_sniff_file_format(spark: SparkSession, folder: str) -> DataFrame:

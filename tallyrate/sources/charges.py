@@ -3,23 +3,32 @@
 Landed files arrive as rows of a table with the whole file text in
 ``content``. Parsing is split in two levels:
 
-* **file level** (one row per file): drop the byte-order mark, decide the
-  format, read the two metadata lines and the header line, and turn the header
-  into a *layout*: the 1-based positions of the columns each parser needs and
-  the list of payer-plan column groups of a wide file;
-* **line level**: explode the data lines with their line numbers, spread them
-  over the cluster by ``(file_id, line_no)`` so that one very large file is
-  parsed by many tasks, join the small per-file layout back, and extract
-  fields with column expressions only.
-
-JSON files are decoded with an explicit schema (every scalar read as text, so a
-number where text was expected cannot void a whole document) and flattened
-with ``posexplode``. A document is valid only when the decoder reports no
-corrupt record and the text ends with the closing brace.
+* **file level** (one row per file): drop the byte-order mark, take the first
+  three lines with anchored regular expressions (so deciding the format never
+  splits the whole file), decide the format, read the metadata and the header
+  line, and turn the header into a *layout*: the 1-based positions of the
+  columns the parsers need and the list of payer-plan column groups;
+* **line level**: a single generator splits the file into lines (once) and
+  emits its data lines, carrying the file's layout and per-file output
+  columns along, so there is no join back to the file table.
+
+Catalyst pushes filters below projections by substituting the projected
+expressions, which would re-run the line parser inside every pushed filter.
+Rows are therefore selected inside generator expressions (``explode`` of a
+``filter``-ed array, or of ``when(condition, array)``) and never by a
+``where`` on a parsed column: each file is split once and each line parsed
+once.
+
+JSON files are decoded with an explicit schema (every scalar read as text, so
+an unexpected number or string never voids a whole document). A document is
+valid only when the decoder reports no corrupt record and the text ends with
+the closing brace.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,9 +77,15 @@ FORMAT_TALL = "tall_csv"
 FORMAT_SHORT = "short_csv"
 FORMAT_UNKNOWN = "unknown"
 CSV_WITH_HEADER = (FORMAT_WIDE, FORMAT_TALL, FORMAT_UNKNOWN)
+CSV_PRICED = (FORMAT_WIDE, FORMAT_TALL)
 
 RAW_COLUMNS = ("file_id", "hospital_id", "location", "landed_at", "content")
 
+# The first three lines of a text (a line ends at LF or CRLF).
+_HEAD3 = r"^([^\n]*?)\r?\n([^\n]*?)\r?\n([^\n]*?)\r?(?:\n|\z)"
+_AT_LEAST_3_LINES = r"^(?:[^\n]*\n){2}[\s\S]"
+_AT_LEAST_4_LINES = r"^(?:[^\n]*\n){3}[\s\S]"
+
 
 # -- column rules -------------------------------------------------------------
 
@@ -160,21 +175,38 @@ def _meta_value(keys: Column, values: Column, key: str) -> Column:
     return F.try_element_at(hits, F.lit(-1))["v"]
 
 
+def starts_json(text: Column) -> Column:
+    """After leading white space, the text starts with '{' (anchored, so only
+    the start of the file is examined)."""
+    return F.regexp_extract(text, r"^\s*(\S)", 1) == "{"
+
+
 def file_layouts(charge_files: DataFrame) -> DataFrame:
     """One row per landed charge file with its format, metadata and layout.
 
     Columns: file_id, hospital_id, location, landed_at, text (BOM dropped),
-    lines, format, pair_count, header, pairs (position, payer, plan,
-    method_pos), meta_hospital_name, meta_last_updated_on, meta_version,
-    header_fields and the positions of the named CSV columns.
+    format, pair_count, header, pairs (position, payer, plan, method_pos),
+    meta_hospital_name, meta_last_updated_on, meta_version, header_fields and
+    the positions of the named CSV columns. Only the first three lines are
+    examined here.
     """
-    text = drop_bom(F.col("content"))
-    base = charge_files.select(*RAW_COLUMNS).withColumn("text", text)
-    lines = split_lines(F.col("text"))
-    base = base.withColumn("lines", lines).withColumn("n_lines", F.size("lines"))
-    is_json = F.regexp_replace(F.col("text"), r"^\s+", "").startswith("{")
-    header = F.when(F.col("n_lines") >= 3, csv_fields(F.try_element_at("lines", F.lit(3))))
-    base = base.withColumn("is_json", is_json).withColumn("header", header)
+    base = (
+        charge_files.select(*RAW_COLUMNS)
+        .withColumn("text", drop_bom(F.col("content")))
+        .withColumn("content_bytes", F.octet_length("content").cast("bigint"))
+        .drop("content")
+    )
+    text = F.col("text")
+    base = base.select(
+        "*",
+        starts_json(text).alias("is_json"),
+        text.rlike(_AT_LEAST_3_LINES).alias("has3"),
+        text.rlike(_AT_LEAST_4_LINES).alias("has4"),
+        F.regexp_extract(text, _HEAD3, 1).alias("line1"),
+        F.regexp_extract(text, _HEAD3, 2).alias("line2"),
+        F.regexp_extract(text, _HEAD3, 3).alias("line3"),
+    )
+    base = base.withColumn("header", F.when(F.col("has3"), csv_fields("line3")))
     indexed = F.transform(
         F.coalesce(F.col("header"), F.array().cast("array<string>")),
         lambda f, i: F.struct((i + 1).alias("position"), F.split(f, r"\|", -1).alias("parts")),
@@ -190,6 +222,7 @@ def file_layouts(charge_files: DataFrame) -> DataFrame:
             e["position"].alias("position"),
             e["parts"][1].alias("payer"),
             e["parts"][2].alias("plan"),
+            wide_plan_label(e["parts"][1], e["parts"][2]).alias("label"),
             _pos(
                 F.col("header"),
                 F.concat(F.lit("standard_charge|"), e["parts"][1], F.lit("|"), e["parts"][2], F.lit("|methodology")),
@@ -199,14 +232,14 @@ def file_layouts(charge_files: DataFrame) -> DataFrame:
     base = base.withColumn("pairs", pairs)
     fmt = (
         F.when(F.col("is_json"), F.lit(FORMAT_JSON))
-        .when(F.col("n_lines") < 4, F.lit(FORMAT_SHORT))
+        .when(~F.col("has4"), F.lit(FORMAT_SHORT))
         .when(F.size("pairs") > 0, F.lit(FORMAT_WIDE))
         .when(F.array_contains("header", "payer_name"), F.lit(FORMAT_TALL))
         .otherwise(F.lit(FORMAT_UNKNOWN))
     )
     base = base.withColumn("format", fmt)
-    keys = F.transform(csv_fields(F.try_element_at("lines", F.lit(1))), lambda x: strip_ws(x))
-    values = F.transform(csv_fields(F.try_element_at("lines", F.lit(2))), lambda x: strip_ws(x))
+    keys = F.transform(csv_fields("line1"), lambda x: strip_ws(x))
+    values = F.transform(csv_fields("line2"), lambda x: strip_ws(x))
     h = F.col("header")
     return base.select(
         "file_id",
@@ -214,7 +247,7 @@ def file_layouts(charge_files: DataFrame) -> DataFrame:
         "location",
         "landed_at",
         "text",
-        "lines",
+        "content_bytes",
         "format",
         F.when(F.col("format") == FORMAT_WIDE, F.size("pairs")).otherwise(0).cast("int").alias("pair_count"),
         "header",
@@ -234,6 +267,36 @@ def file_layouts(charge_files: DataFrame) -> DataFrame:
     )
 
 
+def file_status(charge_files: DataFrame) -> DataFrame:
+    """Per landed file: format, UTF-8 byte size, JSON validity and parse
+    status ('failed' for JSON that is not one complete document, 'skipped'
+    for short or unrecognised CSV, else 'ok'). JSON is decoded only for files
+    that look like JSON."""
+    layouts = file_layouts(charge_files)
+    doc = F.from_json(
+        F.col("text"), CHARGES_JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+    )
+    is_json = F.col("format") == FORMAT_JSON
+    decoded = layouts.select("file_id", "format", "content_bytes", "text", F.when(is_json, doc).alias("doc"))
+    valid = F.coalesce(
+        is_json
+        & F.col("doc").isNotNull()
+        & F.col("doc._corrupt_record").isNull()
+        & F.regexp_replace(F.col("text"), r"\s+\z", "").endswith("}"),
+        F.lit(False),
+    )
+    return decoded.select(
+        "file_id",
+        "format",
+        "content_bytes",
+        valid.alias("valid"),
+        F.when(is_json & ~valid, "failed")
+        .when(F.col("format").isin(FORMAT_SHORT, FORMAT_UNKNOWN), "skipped")
+        .otherwise("ok")
+        .alias("status"),
+    )
+
+
 def sniff_file_format(charge_files: DataFrame) -> DataFrame:
     """Format of every landed charge file and its payer-plan group count."""
     return file_layouts(charge_files).select("file_id", "format", "pair_count")
@@ -256,8 +319,9 @@ def csv_header_meta(charge_files: DataFrame) -> DataFrame:
 
 def payer_plan_discovery(charge_files: DataFrame) -> DataFrame:
     """Payer-plan column groups declared in wide CSV headers."""
-    wide = file_layouts(charge_files).where(F.col("format") == FORMAT_WIDE)
-    return wide.select("file_id", F.explode("pairs").alias("p")).select(
+    layouts = file_layouts(charge_files)
+    groups = F.when(F.col("format") == FORMAT_WIDE, F.col("pairs"))
+    return layouts.select("file_id", F.explode(groups).alias("p")).select(
         "file_id",
         F.col("p.position").cast("int").alias("position"),
         F.col("p.payer").alias("payer"),
@@ -265,10 +329,36 @@ def payer_plan_discovery(charge_files: DataFrame) -> DataFrame:
     )
 
 
+_FILE_COLUMNS = ("reporting_entity_name", "last_updated_on", "schema_version", "state_code", "ein")
+
+
+def with_file_columns(files: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add the per-file output columns (entity name, publication date, schema
+    version, registry state and EIN) to a file-level frame that carries
+    ``hospital_id`` and the ``meta_*`` metadata columns. The registry is a
+    bounded dimension (one row per configured hospital), so it is broadcast."""
+    reg = F.broadcast(
+        registry.select(
+            "hospital_id",
+            F.col("name").alias("__registry_name"),
+            F.col("state_code").alias("state_code"),
+            F.col("ein").alias("ein"),
+        )
+    )
+    name = strip_ws(F.col("meta_hospital_name"))
+    version = F.col("meta_version")
+    return (
+        files.join(reg, "hospital_id", "left")
+        .withColumn("reporting_entity_name", F.when(is_blank(name), F.col("__registry_name")).otherwise(name))
+        .withColumn("last_updated_on", safe_date("meta_last_updated_on"))
+        .withColumn("schema_version", F.when(is_blank(version), F.lit(DEFAULT_SCHEMA_VERSION)).otherwise(version))
+        .drop("__registry_name")
+    )
+
+
 # -- line level ---------------------------------------------------------------
 
 _LAYOUT_COLS = (
-    "file_id",
     "format",
     "pairs",
     "p_description",
@@ -282,16 +372,19 @@ _LAYOUT_COLS = (
 )
 
 
-def csv_data_lines(layouts: DataFrame) -> DataFrame:
-    """Data lines (line 4 on) of CSV files with a header, parsed into fields
-    and joined to their file's layout. Columns: the layout columns plus
-    line_no and fields."""
-    csv = layouts.where(F.col("format").isin(*CSV_WITH_HEADER))
-    exploded = csv.select("file_id", F.posexplode("lines").alias("idx", "line")).where(F.col("idx") >= 3)
-    spread = exploded.repartition("file_id", "idx").select(
-        "file_id", (F.col("idx") + 1).cast("int").alias("line_no"), csv_fields("line").alias("fields")
+def csv_data_lines(
+    layouts: DataFrame, formats: Sequence[str] = CSV_WITH_HEADER, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Data lines (line 4 on) of CSV files of the given formats, parsed into
+    fields. Columns: file_id, the layout columns, ``carry`` columns,
+    line_no, fields. Files of other formats yield no lines; the file is split
+    into lines inside the generator, exactly once."""
+    keep = [c for c in (*_LAYOUT_COLS, *carry) if c != "file_id"]
+    lines = F.when(F.col("format").isin(*formats), split_lines(F.col("text")))
+    exploded = layouts.select("file_id", *keep, F.posexplode(lines).alias("idx", "line"))
+    return exploded.where(F.col("idx") >= 3).select(
+        "file_id", *keep, (F.col("idx") + 1).cast("int").alias("line_no"), csv_fields("line").alias("fields")
     )
-    return spread.join(csv.select(*_LAYOUT_COLS), "file_id")
 
 
 def _with_codes(lines: DataFrame) -> DataFrame:
@@ -303,42 +396,19 @@ def _with_codes(lines: DataFrame) -> DataFrame:
         )
         for k in range(1, CODE_SLOTS + 1)
     ]
-    best = _csv_best_code(slots)
-    return lines.withColumn("best", best)
+    return lines.withColumn("best", _csv_best_code(slots))
 
 
 def best_code_csv(charge_files: DataFrame) -> DataFrame:
     """Billing code chosen for every CSV data line that has one."""
     lines = _with_codes(csv_data_lines(file_layouts(charge_files)))
-    return lines.where(F.col("best.code") != "").select(
-        "file_id", "line_no", F.col("best.code").alias("billing_code"), F.col("best.type").alias("billing_code_type")
+    picked = F.when(F.col("best.code") != "", F.array(F.col("best")))
+    return lines.select("file_id", "line_no", F.explode(picked).alias("b")).select(
+        "file_id", "line_no", F.col("b.code").alias("billing_code"), F.col("b.type").alias("billing_code_type")
     )
 
 
-def _file_columns(layouts: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per-file columns shared by every row of the file. The registry is a
-    bounded dimension (one row per configured hospital), so it is broadcast."""
-    reg = F.broadcast(
-        registry.select(
-            "hospital_id",
-            F.col("name").alias("registry_name"),
-            F.col("state_code").alias("registry_state"),
-            F.col("ein").alias("registry_ein"),
-        )
-    )
-    name = strip_ws(F.col("meta_hospital_name"))
-    version = F.col("meta_version")
-    return layouts.join(reg, "hospital_id", "left").select(
-        "file_id",
-        F.when(is_blank(name), F.col("registry_name")).otherwise(name).alias("reporting_entity_name"),
-        safe_date("meta_last_updated_on").alias("last_updated_on"),
-        F.when(is_blank(version), F.lit(DEFAULT_SCHEMA_VERSION)).otherwise(version).alias("schema_version"),
-        F.col("registry_state").alias("state_code"),
-        F.col("registry_ein").alias("ein"),
-    )
-
-
-_CSV_OUTPUT = (
+CSV_OUTPUT = (
     "source_file_id",
     "line_no",
     "reporting_entity_name",
@@ -356,147 +426,194 @@ _CSV_OUTPUT = (
 )
 
 
-def _csv_common(lines: DataFrame) -> DataFrame:
-    fields = F.col("fields")
-    return lines.select(
-        "*",
-        strip_ws(field_at(fields, F.col("p_description"))).alias("name"),
-        csv_billing_class(field_at(fields, F.col("p_setting"))).alias("billing_class"),
-    )
-
+def csv_price_rows(layouts: DataFrame, registry: DataFrame, formats: Sequence[str] = CSV_PRICED) -> DataFrame:
+    """Price rows of wide and tall CSV files in one pass.
 
-def wide_csv_rows(layouts: DataFrame, registry: DataFrame) -> DataFrame:
-    """Price rows of wide CSV files: one per data line and payer-plan group
-    with a valid dollar rate."""
-    lines = _with_codes(csv_data_lines(layouts.where(F.col("format") == FORMAT_WIDE)))
-    lines = _csv_common(lines.where(F.col("best.code") != ""))
+    A wide line yields one candidate charge per payer-plan column group (its
+    plan label was built once, from the header); a tall line yields one
+    whose payer and plan come from its columns. Each
+    candidate carries its parsed rate, and the line's charges are filtered
+    (valid rate, a payer for tall lines, a chosen code) inside the generator.
+    """
+    files = with_file_columns(layouts, registry)
+    lines = _with_codes(csv_data_lines(files, formats, _FILE_COLUMNS))
     fields = F.col("fields")
-    charges = F.transform(
+    wide = F.transform(
         F.col("pairs"),
         lambda p: F.struct(
             p["payer"].alias("payer"),
-            p["plan"].alias("plan"),
+            p["label"].alias("label"),
             field_at(fields, p["position"]).alias("dollar"),
             field_at(fields, p["method_pos"]).alias("method"),
         ),
     )
-    exploded = lines.select("*", F.explode(charges).alias("c"))
-    rated = exploded.withColumn("negotiated_rate", rate_from_text(F.col("c.dollar"))).where(
-        F.col("negotiated_rate").isNotNull()
+    payer = strip_ws(field_at(fields, F.col("p_payer_name")))
+    plan = strip_ws(field_at(fields, F.col("p_plan_name")))
+    tall = F.array(
+        F.struct(
+            payer.alias("payer"),
+            tall_plan_label(payer, plan).alias("label"),
+            field_at(fields, F.col("p_dollar")).alias("dollar"),
+            field_at(fields, F.col("p_methodology")).alias("method"),
+        )
     )
-    rows = rated.select(
-        F.col("file_id").alias("source_file_id"),
+    is_wide = F.col("format") == FORMAT_WIDE
+    candidates = F.transform(
+        F.when(is_wide, wide).otherwise(tall),
+        lambda c: F.struct(
+            c["payer"].alias("payer"),
+            c["label"].alias("label"),
+            c["method"].alias("method"),
+            rate_from_text(c["dollar"]).alias("rate"),
+        ),
+    )
+    valid = F.filter(candidates, lambda c: c["rate"].isNotNull() & (is_wide | (c["payer"] != "")))
+    charges = F.when(F.col("best.code") != "", valid)
+    exploded = lines.select(
         "file_id",
         "line_no",
-        wide_plan_label(F.col("c.payer"), F.col("c.plan")).alias("plan_name"),
+        "format",
+        "best",
+        *_FILE_COLUMNS,
+        strip_ws(field_at(fields, F.col("p_description"))).alias("name"),
+        csv_billing_class(field_at(fields, F.col("p_setting"))).alias("billing_class"),
+        F.explode(charges).alias("c"),
+    )
+    return exploded.select(
+        F.col("file_id").alias("source_file_id"),
+        "line_no",
+        "reporting_entity_name",
+        "last_updated_on",
+        "schema_version",
+        F.col("c.label").alias("plan_name"),
         F.col("best.type").alias("billing_code_type"),
         F.col("best.code").alias("billing_code"),
         "name",
         "billing_class",
         methodology_type(F.col("c.method")).alias("negotiated_type"),
-        "negotiated_rate",
+        F.col("c.rate").alias("negotiated_rate"),
+        "state_code",
+        "ein",
     )
-    return rows.join(_file_columns(layouts, registry), "file_id").select(*_CSV_OUTPUT)
+
+
+def wide_csv_rows(layouts: DataFrame, registry: DataFrame) -> DataFrame:
+    """Price rows of wide CSV files: one per data line and payer-plan group
+    with a valid dollar rate."""
+    return csv_price_rows(layouts, registry, (FORMAT_WIDE,))
 
 
 def tall_csv_rows(layouts: DataFrame, registry: DataFrame) -> DataFrame:
     """Price rows of tall CSV files: one per data line with a payer and a
     valid dollar rate."""
-    lines = _with_codes(csv_data_lines(layouts.where(F.col("format") == FORMAT_TALL)))
-    fields = F.col("fields")
-    payer = strip_ws(field_at(fields, F.col("p_payer_name")))
-    plan = strip_ws(field_at(fields, F.col("p_plan_name")))
-    rate = rate_from_text(field_at(fields, F.col("p_dollar")))
-    lines = _csv_common(
-        lines.withColumn("payer", payer).withColumn("plan", plan).withColumn("negotiated_rate", rate)
-    ).where((F.col("best.code") != "") & (F.col("payer") != "") & F.col("negotiated_rate").isNotNull())
-    rows = lines.select(
-        F.col("file_id").alias("source_file_id"),
-        "file_id",
-        "line_no",
-        tall_plan_label(F.col("payer"), F.col("plan")).alias("plan_name"),
-        F.col("best.type").alias("billing_code_type"),
-        F.col("best.code").alias("billing_code"),
-        "name",
-        "billing_class",
-        methodology_type(field_at(fields, F.col("p_methodology"))).alias("negotiated_type"),
-        "negotiated_rate",
-    )
-    return rows.join(_file_columns(layouts, registry), "file_id").select(*_CSV_OUTPUT)
+    return csv_price_rows(layouts, registry, (FORMAT_TALL,))
+
 
+# -- JSON -----------------------------------------------------------------------
 
-def charges_json_documents(layouts: DataFrame) -> DataFrame:
-    """Decoded JSON charge files with a validity flag (``valid``) and the
-    decoded document (``doc``)."""
-    js = layouts.where(F.col("format") == FORMAT_JSON)
+
+def json_documents(charge_files: DataFrame) -> DataFrame:
+    """Every landed charge file with ``is_json``, the decoded document
+    (``doc``, decoded only for JSON files) and ``valid``."""
+    text = drop_bom(F.col("content"))
+    base = charge_files.select("file_id", "hospital_id", text.alias("text")).withColumn(
+        "is_json", starts_json(F.col("text"))
+    )
     doc = F.from_json(
         F.col("text"), CHARGES_JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
     )
-    return js.select("file_id", "hospital_id", "text", doc.alias("doc")).withColumn(
-        "valid",
-        F.col("doc").isNotNull()
+    decoded = base.withColumn("doc", F.when(F.col("is_json"), doc))
+    valid = (
+        F.col("is_json")
+        & F.col("doc").isNotNull()
         & F.col("doc._corrupt_record").isNull()
-        & F.rtrim(F.regexp_replace(F.col("text"), r"\s+\z", "")).endswith("}"),
+        & F.regexp_replace(F.col("text"), r"\s+\z", "").endswith("}")
     )
+    return decoded.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("text")
 
 
-def json_items(layouts: DataFrame) -> DataFrame:
-    """One row per item of every valid JSON charge file, with ``item_pos``
-    (1-based) and the chosen code (``best``, null when none)."""
-    docs = charges_json_documents(layouts).where("valid")
-    items = docs.select(
-        "file_id",
-        "hospital_id",
-        F.posexplode("doc.standard_charge_information").alias("idx", "item"),
-    )
-    return items.select(
+def _items_of(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Items of valid documents with 1-based ``item_pos`` and chosen code."""
+    items = F.when(F.col("valid"), F.col("doc.standard_charge_information"))
+    exploded = docs.select("file_id", "hospital_id", *carry, F.posexplode(items).alias("idx", "item"))
+    return exploded.select(
         "file_id",
         "hospital_id",
+        *carry,
         (F.col("idx") + 1).cast("int").alias("item_pos"),
         "item",
         json_best_code(F.col("item.code_information")).alias("best"),
     )
 
 
+def json_items(charge_files: DataFrame) -> DataFrame:
+    """One row per item of every valid JSON charge file, with ``item_pos``
+    and the chosen code (``best``, null when none)."""
+    return _items_of(json_documents(charge_files))
+
+
 def best_code_json(charge_files: DataFrame) -> DataFrame:
     """Billing code chosen for every JSON item that has one."""
-    items = json_items(file_layouts(charge_files)).where(F.col("best").isNotNull())
-    return items.select(
-        "file_id", "item_pos", F.col("best.code").alias("billing_code"), F.col("best.type").alias("billing_code_type")
+    items = json_items(charge_files)
+    return items.select("file_id", "item_pos", F.explode(F.when(F.col("best").isNotNull(), F.array("best"))).alias("b")).select(
+        "file_id", "item_pos", F.col("b.code").alias("billing_code"), F.col("b.type").alias("billing_code_type")
     )
 
 
-def json_charge_rows(layouts: DataFrame, registry: DataFrame) -> DataFrame:
+def json_charge_rows(charge_files: DataFrame, registry: DataFrame) -> DataFrame:
     """Price rows of standard-charges JSON files: one per item, charge and
-    payer entry with a valid dollar rate."""
-    docs = charges_json_documents(layouts).where("valid")
-    head = docs.select(
+    payer entry with a valid dollar rate. Each document is decoded once and
+    its header columns travel with its items."""
+    docs = json_documents(charge_files).select(
         "file_id",
         "hospital_id",
-        F.col("doc.hospital_name").alias("meta_hospital_name"),
+        "doc",
+        "valid",
+        strip_ws(F.col("doc.hospital_name")).alias("meta_hospital_name"),
         F.col("doc.last_updated_on").alias("meta_last_updated_on"),
         F.col("doc.version").alias("meta_version"),
     )
-    items = json_items(layouts).where(F.col("best").isNotNull())
+    files = with_file_columns(docs, registry)
+    items = _items_of(files, _FILE_COLUMNS)
     charges = items.select(
-        "file_id", "best", F.col("item.description").alias("description"), F.explode("item.standard_charges").alias("ch")
+        "file_id",
+        *_FILE_COLUMNS,
+        "best",
+        F.col("item.description").alias("description"),
+        F.explode(F.when(F.col("best").isNotNull(), F.col("item.standard_charges"))).alias("ch"),
     )
-    payers = charges.select(
-        "file_id", "best", "description", F.col("ch.setting").alias("setting"), F.explode("ch.payers_information").alias("p")
+    priced = F.filter(
+        F.transform(
+            F.col("ch.payers_information"),
+            lambda p: F.struct(
+                p["payer_name"].alias("payer"),
+                p["plan_name"].alias("plan"),
+                p["methodology"].alias("method"),
+                rate_from_text(p["standard_charge_dollar"]).alias("rate"),
+            ),
+        ),
+        lambda p: p["rate"].isNotNull(),
     )
-    rated = payers.withColumn("negotiated_rate", rate_from_text(F.col("p.standard_charge_dollar"))).where(
-        F.col("negotiated_rate").isNotNull()
+    payers = charges.select(
+        "file_id",
+        *_FILE_COLUMNS,
+        "best",
+        "description",
+        F.col("ch.setting").alias("setting"),
+        F.explode(priced).alias("p"),
     )
-    rows = rated.select(
+    return payers.select(
         F.col("file_id").alias("source_file_id"),
-        "file_id",
-        json_plan_label(strip_ws(F.col("p.payer_name")), strip_ws(F.col("p.plan_name"))).alias("plan_name"),
+        "reporting_entity_name",
+        "last_updated_on",
+        "schema_version",
+        json_plan_label(strip_ws(F.col("p.payer")), strip_ws(F.col("p.plan"))).alias("plan_name"),
         F.col("best.type").alias("billing_code_type"),
         F.col("best.code").alias("billing_code"),
         strip_ws(F.col("description")).alias("name"),
         json_billing_class(F.col("setting")).alias("billing_class"),
-        methodology_type(F.col("p.methodology")).alias("negotiated_type"),
-        "negotiated_rate",
+        methodology_type(F.col("p.method")).alias("negotiated_type"),
+        F.col("p.rate").alias("negotiated_rate"),
+        "state_code",
+        "ein",
     )
-    per_file = _file_columns(head.withColumn("meta_hospital_name", strip_ws("meta_hospital_name")), registry)
-    return rows.join(per_file, "file_id").select(*[c for c in _CSV_OUTPUT if c != "line_no"])

@@ -57,20 +57,16 @@ def process_batch(batch: DataFrame, batch_id: int, registry: DataFrame, out_dir:
 
     written = spark.read.parquet(rows_path)
     counts = written.groupBy(F.col("source_file_id").alias("file_id")).agg(F.count(F.lit(1)).alias("rows"))
-    layouts = C.file_layouts(files)
-    status = C.charges_json_documents(layouts).select("file_id", "valid")
+    status = C.file_status(files).select("file_id", "status")
     manifest = (
-        layouts.select("file_id", "hospital_id", "landed_at", "format")
+        files.select("file_id", "hospital_id", "landed_at")
         .join(status, "file_id", "left")
         .join(counts, "file_id", "left")
         .select(
             "file_id",
             "hospital_id",
             "landed_at",
-            F.when((F.col("format") == C.FORMAT_JSON) & ~F.coalesce(F.col("valid"), F.lit(False)), "failed")
-            .when(F.col("format").isin(C.FORMAT_SHORT, C.FORMAT_UNKNOWN), "skipped")
-            .otherwise("ok")
-            .alias("status"),
+            "status",
             F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
         )
     )

@@ -15,8 +15,8 @@ from . import charge_reference as R
 from .compare import assert_same_rows
 from .conftest import data_dir
 
-WIDE_COLS = list(C._CSV_OUTPUT)
-JSON_COLS = [c for c in C._CSV_OUTPUT if c != "line_no"]
+WIDE_COLS = list(C.CSV_OUTPUT)
+JSON_COLS = [c for c in C.CSV_OUTPUT if c != "line_no"]
 
 
 def _pandas(folder, name):
@@ -48,7 +48,7 @@ def test_csv_and_json_rows_match_reference(spark, scale):
         want_json += R.json_rows(f["file_id"], f["content"], reg[f["hospital_id"]])
     got_csv = C.wide_csv_rows(layouts, registry).unionByName(C.tall_csv_rows(layouts, registry))
     assert_same_rows([tuple(r) for r in got_csv.collect()], [tuple(d[c] for c in WIDE_COLS) for d in want_csv])
-    got_json = C.json_charge_rows(layouts, registry)
+    got_json = C.json_charge_rows(files, registry)
     assert_same_rows([tuple(r) for r in got_json.collect()], [tuple(d[c] for c in JSON_COLS) for d in want_json])
 
 
@@ -102,6 +102,6 @@ def test_odd_files_match_reference(spark):
     got_csv = C.wide_csv_rows(layouts, registry).unionByName(C.tall_csv_rows(layouts, registry))
     assert_same_rows([tuple(r) for r in got_csv.collect()], want_csv)
     want_json = [tuple(d[c] for c in JSON_COLS) for fid, _, c in ODD_FILES for d in R.json_rows(fid, c, reg)]
-    got_json = C.json_charge_rows(layouts, registry)
+    got_json = C.json_charge_rows(files, registry)
     assert_same_rows([tuple(r) for r in got_json.collect()], want_json)
     assert len(want_csv) == 4 and len(want_json) == 3
