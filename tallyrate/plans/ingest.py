@@ -82,23 +82,40 @@ def current_files(charge_files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def ingest_standard_charges(charge_files: DataFrame, registry: DataFrame) -> DataFrame:
-    """New price rows of all landed standard-charge files, one ingest per
-    file, current only for each hospital's latest file that yields rows."""
+def charge_rows_with_ids(charge_files: DataFrame, registry: DataFrame) -> DataFrame:
+    """Price rows of all landed standard-charge files with their file's
+    ingest id (no current flag yet)."""
     rows = standard_charge_rows(charge_files, registry)
     ids = charge_files.select(
         F.col("file_id").alias("source_file_id"),
         file_ingest_id(F.col("file_id"), F.col("location"), F.col("landed_at")).alias("ingest_id"),
     )
+    return rows.join(ids, "source_file_id")
+
+
+def with_current_flag(charge_files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows flagged current when they come from their hospital's
+    latest-landed file that yields rows. The per-hospital winner table has one
+    row per hospital and is joined back on the file id."""
     latest = current_files(charge_files, rows).select(
         F.col("file_id").alias("source_file_id"), F.lit(True).alias("is_current")
     )
-    out = rows.join(ids, "source_file_id").join(latest, "source_file_id", "left")
+    out = rows.join(latest, "source_file_id", "left")
     return out.withColumn("is_current", F.coalesce(F.col("is_current"), F.lit(False))).select(
         *STANDARD_CHARGE_OUTPUT
     )
 
 
+def ingest_standard_charges(charge_files: DataFrame, registry: DataFrame) -> DataFrame:
+    """New price rows of all landed standard-charge files, one ingest per
+    file, current only for each hospital's latest file that yields rows.
+
+    As a lazy plan the parse feeds both the rows and the per-hospital
+    winner; the production run (:func:`tallyrate.plans.jobs.run_standard_charge_ingest`)
+    stages the parsed rows first so that files are parsed once."""
+    return with_current_flag(charge_files, charge_rows_with_ids(charge_files, registry))
+
+
 # -- file checks ---------------------------------------------------------------
 
 
@@ -173,24 +190,34 @@ def oversized_files(
     return over(charge_files, "charge").unionByName(over(network_files, "network"))
 
 
-def derive_file_id(
-    charge_files: DataFrame, network_files: DataFrame, registry: DataFrame, network_id: str = "payer"
-) -> DataFrame:
-    """Text file identifier the loaders store in the fact table."""
+def charge_file_ids(charge_files: DataFrame, registry: DataFrame) -> DataFrame:
+    """Text file id of each standard-charge file: the last path segment of its
+    location without '.csv' (registry format csv) or '.json' (format json)."""
     reg = F.broadcast(registry.select("hospital_id", "fmt"))
     seg = F.substring_index(F.col("location"), "/", -1)
-    charge = charge_files.select("file_id", "hospital_id", "location").join(reg, "hospital_id", "left").select(
-        F.lit("charge").alias("source"),
+    return charge_files.select("file_id", "hospital_id", "location").join(reg, "hospital_id", "left").select(
         "file_id",
         F.when(F.col("fmt") == "csv", F.replace(seg, F.lit(".csv"), F.lit("")))
         .when(F.col("fmt") == "json", F.replace(seg, F.lit(".json"), F.lit("")))
         .otherwise(seg)
         .alias("derived_id"),
     )
+
+
+def network_file_id(location: Column, network_id: str = "payer") -> Column:
+    """Text file id of an in-network file: network id + '_' + the last path
+    segment without its final extension."""
+    seg = F.substring_index(location, "/", -1)
+    return F.concat(F.lit(f"{network_id}_"), F.regexp_replace(seg, r"\.[^.]*$", ""))
+
+
+def derive_file_id(
+    charge_files: DataFrame, network_files: DataFrame, registry: DataFrame, network_id: str = "payer"
+) -> DataFrame:
+    """Text file identifier the loaders store in the fact table."""
+    charge = charge_file_ids(charge_files, registry).select(F.lit("charge").alias("source"), "file_id", "derived_id")
     net = network_files.select(
-        F.lit("network").alias("source"),
-        "file_id",
-        F.concat(F.lit(f"{network_id}_"), F.regexp_replace(seg, r"\.[^.]*$", "")).alias("derived_id"),
+        F.lit("network").alias("source"), "file_id", network_file_id(F.col("location"), network_id).alias("derived_id")
     )
     return charge.unionByName(net)
 
