@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as understood by Python's str.strip(), which is what the
-# published file formats' reference loaders apply: ASCII space and control
-# separators, NEL, NBSP and the Unicode space separators.
-_WS = (
-    r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# White space as understood by Python's str.strip(), which is what loaders of
+# these file formats conventionally apply: ASCII white space and the control
+# separators 0x1c-0x1f, NEL, NBSP and the Unicode space separators.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # Byte-order mark that some publishers put at the start of a file.
@@ -31,8 +32,9 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove surrounding white space (Python ``str.strip`` semantics)."""
-    return F.regexp_replace(_col(c), f"^{_WS}+|{_WS}+$", "")
+    """Remove surrounding white space (Python ``str.strip`` semantics). Uses
+    ``trim`` with an explicit character set, which needs no regex."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -4,11 +4,12 @@ The same procedure reaches the fact table under several spellings: hospital
 files give mixed case, payer files often upper case, some loaders leave
 trailing blanks. The normaliser learns a vocabulary from the data itself:
 
-* every name is reduced to a *term key* (white space collapsed and trimmed,
+* every name is reduced to a *term key* (surrounding white space removed,
   case folded);
 * for each key the preferred surface form is the most frequent spelling that
-  is not entirely upper case (ties: the smaller text), falling back to the
-  most frequent spelling when every spelling is upper case;
+  is not entirely upper case (ties: the shorter spelling, then the greater
+  text), falling back to the most frequent spelling when every spelling is
+  upper case;
 * for each billing code the most frequent key gives the code's standard name,
   used for rows that carry no name.
 
@@ -29,15 +30,15 @@ from tallyrate.tables import PRICE_FACTS, read_table
 
 
 def term_key(name: Column) -> Column:
-    """White space collapsed and trimmed, case folded; null for blank names."""
-    k = F.lower(F.regexp_replace(strip_ws(name), r"\s+", " "))
+    """Surrounding white space removed, case folded; null for blank names."""
+    k = F.lower(strip_ws(name))
     return F.when(k != "", k)
 
 
 def learn_vocabulary(facts: DataFrame) -> DataFrame:
     """One row per term key: the preferred surface form and its support."""
     spellings = (
-        facts.select(term_key(F.col("name")).alias("key"), F.regexp_replace(strip_ws(F.col("name")), r"\s+", " ").alias("form"))
+        facts.select(term_key(F.col("name")).alias("key"), strip_ws(F.col("name")).alias("form"))
         .where(F.col("key").isNotNull())
         .groupBy("key", "form")
         .agg(F.count(F.lit(1)).alias("n"))
