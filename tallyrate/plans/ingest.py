@@ -490,6 +490,11 @@ def run_landing_name(spark: SparkSession, folder: str) -> DataFrame:
     return N.landing_name(N.toc_discover(read_table(spark, folder, TOC_FILES)))
 
 
+def run_undiscovered_landings(spark: SparkSession, folder: str) -> DataFrame:
+    toc, net = _read(spark, folder, TOC_FILES, NETWORK_FILES)
+    return undiscovered_landings(toc, net)
+
+
 def run_ingest_network_market(spark: SparkSession, folder: str) -> DataFrame:
     toc, net = _read(spark, folder, TOC_FILES, NETWORK_FILES)
     return ingest_network_market(toc, net, "VA")
