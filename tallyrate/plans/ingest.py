@@ -110,9 +110,11 @@ def ingest_standard_charges(charge_files: DataFrame, registry: DataFrame) -> Dat
     """New price rows of all landed standard-charge files, one ingest per
     file, current only for each hospital's latest file that yields rows.
 
-    As a lazy plan the parse feeds both the rows and the per-hospital
-    winner; the production run (:func:`tallyrate.plans.jobs.run_standard_charge_ingest`)
-    stages the parsed rows first so that files are parsed once."""
+    As one lazy plan the parse feeds both the output and the per-hospital
+    winner, so Spark evaluates it twice (column pruning makes the two
+    branches differ, so no exchange can be shared). The production run
+    (:func:`tallyrate.plans.jobs.run_standard_charge_ingest`) writes the parsed
+    rows once to storage and computes the flags from them."""
     return with_current_flag(charge_files, charge_rows_with_ids(charge_files, registry))
 
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyrate.functions import round_half_away
 from tallyrate.operators import network_of
 from tallyrate.operators.networks import DEFAULT_NETWORKS, NetworkRules
-from tallyrate.plans.common import ENTITY, RATE, attach_one_row, codes_filter, current, plan_matches
+from tallyrate.plans.common import ENTITY, RATE, codes_filter, current, plan_matches
 from tallyrate.tables import CODE_CANDIDATES, HOSPITAL_REGISTRY, PRICE_FACTS, read_table
 
 INTENT_OUTPUT = (
@@ -143,11 +143,16 @@ def compare_stats(facts: DataFrame, procedure: str, state: str, limit: int = 50)
 
 
 def price_tier(facts: DataFrame, procedure: str, state: str, limit: int = 50) -> DataFrame:
-    """Each compared row labelled low, mid or high against the upper median."""
+    """Each compared row labelled low, mid or high against the upper median.
+
+    The compared rows are at most 200, so the median is taken with a window
+    over them instead of a second scan of the fact table."""
     rows = compare_prices(facts, procedure, state, limit)
-    m = compare_stats(facts, procedure, state, limit).select(F.col("median_rate").alias("__m"))
+    whole = Window.partitionBy(F.lit(0))
+    rates = F.sort_array(F.collect_list(RATE).over(whole))
+    m = F.element_at(rates, (F.floor(F.count(RATE).over(whole) / 2) + 1).cast("int"))
     ratio = F.col(RATE) / F.col("__m")
-    return attach_one_row(rows, m).select(
+    return rows.withColumn("__m", m).select(
         "network_name",
         "plan_name",
         RATE,
