@@ -25,16 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyrate.plans.ingest import (
-    STANDARD_CHARGE_OUTPUT,
-    corrupt_records,
-    file_ingest_id,
-    standard_charge_rows,
-)
+from tallyrate.plans.ingest import STANDARD_CHARGE_OUTPUT, file_ingest_id, standard_charge_rows
 from tallyrate.sources import charges as C
 
 CHARGE_FILE_SCHEMA = "file_id bigint, hospital_id string, location string, landed_at timestamp, content string"
-_EMPTY_NETWORK = "file_id bigint, location string, landed_at timestamp, content string"
 
 
 def _batch_path(out_dir: str, table: str, batch_id: int) -> str:
@@ -57,7 +51,7 @@ def process_batch(batch: DataFrame, batch_id: int, registry: DataFrame, out_dir:
 
     written = spark.read.parquet(rows_path)
     counts = written.groupBy(F.col("source_file_id").alias("file_id")).agg(F.count(F.lit(1)).alias("rows"))
-    status = C.file_status(files).select("file_id", "status")
+    status = C.file_status(files).select("file_id", "format", "content_bytes", "status")
     manifest = (
         files.select("file_id", "hospital_id", "landed_at")
         .join(status, "file_id", "left")
@@ -66,14 +60,25 @@ def process_batch(batch: DataFrame, batch_id: int, registry: DataFrame, out_dir:
             "file_id",
             "hospital_id",
             "landed_at",
+            "format",
+            "content_bytes",
             "status",
             F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
         )
     )
-    manifest.write.mode("overwrite").parquet(_batch_path(out_dir, "files", batch_id))
-    no_network = spark.createDataFrame([], _EMPTY_NETWORK)
-    quarantine = corrupt_records(files, no_network)
-    quarantine.write.mode("overwrite").parquet(_batch_path(out_dir, "quarantine", batch_id))
+    files_path = _batch_path(out_dir, "files", batch_id)
+    manifest.write.mode("overwrite").parquet(files_path)
+    # Quarantine entries come from the written manifest, not from a second
+    # parse of the batch's files.
+    bad = spark.read.parquet(files_path).where(
+        (F.col("format") == C.FORMAT_SHORT) | ((F.col("format") == C.FORMAT_JSON) & (F.col("status") == "failed"))
+    )
+    bad.select(
+        F.lit("charge").alias("source"),
+        "file_id",
+        F.when(F.col("format") == C.FORMAT_JSON, "invalid_json").otherwise("too_short").alias("reason"),
+        F.col("content_bytes").alias("bytes"),
+    ).write.mode("overwrite").parquet(_batch_path(out_dir, "quarantine", batch_id))
 
 
 def start_landed_charge_stream(
