@@ -1,6 +1,6 @@
 -- CPT 20602 in Virginia against Maryland and DC.
 WITH r AS (SELECT CASE WHEN state_code IN ('VA') THEN 'VA' WHEN state_code IN ('MD', 'DC') THEN 'MD/DC' END AS state_group, *
            FROM price_facts WHERE is_current AND billing_code = '20602' AND billing_code_type = 'CPT')
-SELECT state_group, CAST(round(CAST(printf('%.20f', median(negotiated_rate)) AS DECIMAL(38,20)), 2) AS DOUBLE) AS median_rate, CAST(round(CAST(printf('%.20f', (sum(negotiated_rate ORDER BY negotiated_rate) / count(negotiated_rate))) AS DECIMAL(38,20)), 2) AS DOUBLE) AS avg_rate,
+SELECT state_group, CAST(round(CAST(printf('%.20f', median(negotiated_rate)) AS DECIMAL(38,20)), 2) AS DOUBLE) AS median_rate, CAST(round(CAST(printf('%.20f', (list_reduce(list_transform(map_entries(histogram(negotiated_rate)), lambda e: e.key * e.value), lambda a, b: a + b) / count(negotiated_rate))) AS DECIMAL(38,20)), 2) AS DOUBLE) AS avg_rate,
        count(*) AS rate_count, count(DISTINCT reporting_entity_name) AS hospital_count
 FROM r WHERE state_group IS NOT NULL GROUP BY state_group
