@@ -60,18 +60,6 @@ def bin_asc(name: str) -> Column:
     return F.col(name).asc_nulls_last()
 
 
-def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Append the columns of a single-row aggregate to every row of ``df``.
-
-    ``one_row`` is a global aggregate and so has exactly one row by
-    construction; it is broadcast, which costs one row per executor, and the
-    join key is a constant so no pairs beyond |df| x 1 are formed.
-    """
-    return df.withColumn("__one", F.lit(1)).join(
-        F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one"
-    ).drop("__one")
-
-
 def one_row_or_default(df: DataFrame, defaults: dict[str, object], schema: str) -> DataFrame:
     """Exactly one row: the single row of ``df`` if present, else ``defaults``.
 

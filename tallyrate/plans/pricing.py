@@ -28,7 +28,6 @@ from tallyrate.plans.common import (
     DEFAULT_TARGET_NETWORK,
     ENTITY,
     RATE,
-    attach_one_row,
     bin_asc,
     code_rows,
     current,
@@ -91,12 +90,8 @@ def global_code_min(facts: DataFrame, code: str, code_type: str) -> DataFrame:
     """Lowest rate for a code and every hospital where it occurs."""
     rows = code_rows(facts, code, code_type).select(ENTITY, RATE)
     low = rows.agg(F.min(RATE).alias("min_rate")).where(F.col("min_rate").isNotNull())
-    return (
-        attach_one_row(rows, low)
-        .where(F.col(RATE) == F.col("min_rate"))
-        .select(ENTITY, "min_rate")
-        .distinct()
-    )
+    # equi-join on the rate with the one-row minimum (broadcast: one row by construction)
+    return rows.join(F.broadcast(low), rows[RATE] == low["min_rate"]).select(ENTITY, "min_rate").distinct()
 
 
 def hospital_plan_count(facts: DataFrame, fragment: str) -> DataFrame:
@@ -164,7 +159,8 @@ def highest_single_rate(facts: DataFrame) -> DataFrame:
     cols = [ENTITY, "billing_code_type", "billing_code", "name", "plan_name", "negotiated_type", RATE]
     rows = current(facts).select(*cols)
     top = rows.agg(F.max(RATE).alias("__max")).where(F.col("__max").isNotNull())
-    return attach_one_row(rows, top).where(F.col(RATE) == F.col("__max")).select(*cols).distinct()
+    # equi-join on the rate with the one-row maximum (broadcast: one row by construction)
+    return rows.join(F.broadcast(top), rows[RATE] == top["__max"]).select(*cols).distinct()
 
 
 def network_median_compare(
@@ -527,11 +523,37 @@ def network_market_position(
     facts: DataFrame, code: str, code_type: str, network: str = DEFAULT_NETWORK,
     rules: NetworkRules = DEFAULT_NETWORKS,
 ) -> DataFrame:
-    """Each hospital of a network against the whole market for a code."""
+    """Each hospital of a network against the whole market for a code.
+
+    The market statistics (one row) are unioned with the per-hospital
+    statistics (one row per hospital, so bounded by the number of hospitals)
+    and spread to every hospital by a window over that small union, so no
+    join without a key is needed."""
     rows = code_rows(facts, code, code_type).where(F.col("negotiated_type") == "negotiated")
-    market = rate_summary(rows, [], prefix="m_")
-    per = rate_summary(rows, [ENTITY]).where(network_of(ENTITY, rules) == F.lit(network))
-    joined = attach_one_row(per, market)
+    market_cols = ("median", "mean", "min", "max", "stddev")
+    market = rate_summary(rows, []).select(
+        F.lit(None).cast("string").alias(ENTITY),
+        F.lit(True).alias("__market"),
+        *[F.col(c).alias(f"m_{c}") for c in market_cols],
+        F.lit(None).cast("double").alias("median"),
+        F.lit(None).cast("double").alias("mean"),
+        F.lit(None).cast("bigint").alias("n"),
+    )
+    per = rate_summary(rows, [ENTITY]).where(network_of(ENTITY, rules) == F.lit(network)).select(
+        ENTITY,
+        F.lit(False).alias("__market"),
+        *[F.lit(None).cast("double").alias(f"m_{c}") for c in market_cols],
+        "median",
+        "mean",
+        "n",
+    )
+    whole = Window.partitionBy(F.lit(0))
+    spread_market = [F.max(f"m_{c}").over(whole).alias(f"m_{c}") for c in market_cols]
+    joined = (
+        per.unionByName(market)
+        .select(ENTITY, "__market", "median", "mean", "n", *spread_market)
+        .where(~F.col("__market"))
+    )
     h = r2("median")
     spread = F.col("m_max") - F.col("m_min")
     sd = F.col("m_stddev")
