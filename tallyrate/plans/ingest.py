@@ -228,7 +228,10 @@ def duplicate_landings(charge_files: DataFrame) -> DataFrame:
     """Files that landed again with identical content for the same hospital.
 
     Content is grouped by its SHA-256 digest and byte length rather than by
-    the text itself, so only 40 bytes per file are shuffled."""
+    the text itself, so only ~40 bytes per file are shuffled; each group's
+    first landing is found with a pre-aggregated ``min_by`` (no per-group
+    window, so a group of many copies costs no single task more than its
+    partial aggregate) and joined back to the group's files."""
     keyed = charge_files.select(
         "file_id",
         "hospital_id",
@@ -236,11 +239,20 @@ def duplicate_landings(charge_files: DataFrame) -> DataFrame:
         F.sha2(F.col("content"), 256).alias("digest"),
         F.octet_length("content").alias("size"),
     )
-    w = Window.partitionBy("hospital_id", "digest", "size").orderBy("landed_at", "file_id")
-    ranked = keyed.select(
-        "file_id", "hospital_id", F.first("file_id").over(w).alias("first_file_id"), F.row_number().over(w).alias("rn")
+    keys = ["hospital_id", "digest", "size"]
+    firsts = (
+        keyed.groupBy(*keys)
+        .agg(
+            F.min_by("file_id", F.struct("landed_at", "file_id")).alias("first_file_id"),
+            F.count(F.lit(1)).alias("copies"),
+        )
+        .where(F.col("copies") > 1)
+    )
+    return (
+        keyed.join(firsts, keys)
+        .where(F.col("file_id") != F.col("first_file_id"))
+        .select("file_id", "hospital_id", "first_file_id")
     )
-    return ranked.where(F.col("rn") > 1).select("file_id", "hospital_id", "first_file_id")
 
 
 # -- distinct-text reports of the normalisers ----------------------------------
