@@ -2,21 +2,24 @@
 
 Spark's ``median``/``percentile`` aggregate keeps every distinct value of a
 group in one in-memory buffer on the final reducer; with a hot key (one
-hospital or one code carrying a third of the table) that buffer cannot spill.
-The helpers here instead
-
-1. pre-aggregate rows into a (group, value) histogram with map-side
-   combining, so repeated rates collapse before the shuffle;
-2. order each group's distinct values with a window (the window operator
-   spills sorted runs to disk) and accumulate their counts;
-3. keep only the one or two histogram rows that cover the middle ranks and
-   average them, which gives the interpolating median (mean of the two middle
-   values for an even count) exactly as ``(a + b) / 2``.
-
-Moments (count, min, max, mean, sample standard deviation) come from the same
-histogram in the same pass: the sum runs in ascending value order, so the mean
-is deterministic, and a further window level centres the values on the group
-mean before squaring, which keeps the variance numerically stable.
+hospital or one code carrying a third of the table) that buffer cannot spill
+and that one task does all the work. :func:`rate_summary` instead
+
+1. puts every value into an exact bucket (``floor(value)``, clamped),
+   shuffles rows by (group, bucket) -- a hot group is split over as many
+   tasks as it has buckets -- and counts them into a (group, value)
+   histogram, so repeated rates collapse;
+2. orders values only within their (group, bucket);
+3. accumulates counts per group over *bucket* rows (few per group) to find the
+   one or two buckets that hold the middle ranks, and reads the median values
+   from those buckets only. For an even count the median is ``(a + b) / 2``,
+   the interpolating median.
+
+Moments come from the same buckets: a bucket's sum is accumulated in ascending
+value order and the group's sum adds bucket sums in ascending bucket order, so
+the mean does not depend on shuffle arrival order; the variance combines
+per-bucket centred sums of squares with the exact parallel formula
+(Chan et al.), which stays numerically stable.
 """
 
 from __future__ import annotations
@@ -26,11 +29,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_HIST = "__n_at_value"
+# Bucket bounds: values beyond +-1e15 share the outermost buckets.
+_CLAMP = 1.0e15
 
 
-def _key_cols(keys: Sequence[str | Column]) -> list[Column]:
-    return [F.col(k) if isinstance(k, str) else k for k in keys]
+def value_bucket(v: Column) -> Column:
+    """Exact, monotone bucket of a value: its floor, clamped to +-1e15."""
+    return F.floor(F.least(F.greatest(v, F.lit(-_CLAMP)), F.lit(_CLAMP)))
+
+
+def _holds(first_rank: Column, last_rank: Column, rank: Column) -> Column:
+    return (first_rank <= rank) & (last_rank >= rank)
+
+
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on key columns with null-safe equality (a null key is a group of
+    its own, as in ``groupBy``), keeping the left side's key columns."""
+    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        eq = left[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = eq if cond is None else (cond & eq)
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
 def rate_summary(
@@ -49,67 +69,120 @@ def rate_summary(
     the result has one row when there is input and none otherwise.
     """
     keys = list(keys)
-    extra = [distinct_of] if distinct_of else []
-    hist = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, *extra, value)
-        .agg(F.count(F.lit(1)).alias(_HIST))
-        .withColumnRenamed(value, "__v")
-    )
-    part = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    ordered = part.orderBy(F.col("__v"))
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    c = F.col(_HIST)
+    gkeys = keys if keys else ["__all"]
+    base = df.where(F.col(value).isNotNull())
+    if not keys:
+        base = base.withColumn("__all", F.lit(0))
     v = F.col("__v")
-    # All window levels share one partitioning and one ordering, so the group
-    # is shuffled once and sorted once.
-    staged = hist.select(
-        *keys,
-        *extra,
+    c = F.col("__c")
+
+    base = base.withColumn("__b", value_bucket(F.col(value)))
+    if distinct_of:
+        fine = base.groupBy(*gkeys, "__b", distinct_of, value).agg(F.count(F.lit(1)).alias("__c"))
+        hist = fine.repartition(*gkeys, "__b").groupBy(*gkeys, "__b", value).agg(F.sum("__c").alias("__c"))
+        distinct = (
+            fine.where(F.col(distinct_of).isNotNull())
+            .groupBy(*gkeys, distinct_of)
+            .agg(F.count(F.lit(1)).alias("__k"))
+            .groupBy(*gkeys)
+            .agg(F.count(F.lit(1)).alias("__distinct"))
+        )
+    else:
+        # Hash-partitioning on (group, bucket) first lets the histogram and the
+        # in-bucket window share one shuffle, and spreads a hot group over its
+        # buckets.
+        hist = base.repartition(*gkeys, "__b").groupBy(*gkeys, "__b", value).agg(F.count(F.lit(1)).alias("__c"))
+    hist = hist.withColumnRenamed(value, "__v")
+
+    # Within (group, bucket): running count and ascending running sum.
+    in_bucket = Window.partitionBy(*gkeys, "__b").orderBy("__v")
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = hist.select(
+        *gkeys,
+        "__b",
         v,
         c,
-        F.sum(c).over(whole).alias("__n"),
-        F.first(v).over(whole).alias("__min"),
-        F.last(v).over(whole).alias("__max"),
-        F.sum(c).over(running).alias("__cum"),
-        F.sum(v * c).over(running).alias("__run"),
-        *(
-            [F.size(F.collect_set(F.col(distinct_of)).over(whole)).alias("__distinct")]
-            if distinct_of
-            else []
-        ),
+        F.sum(c).over(running).alias("__bcum"),
+        F.sum(v * c).over(running).alias("__brun"),
     )
-    # The sum is accumulated in ascending value order, so the mean does not
-    # depend on the order in which shuffle blocks arrive.
-    staged = staged.withColumn("__sum", F.last("__run").over(whole))
-    staged = staged.withColumn("__mean", F.col("__sum") / F.col("__n")).withColumn(
-        "__ss", F.sum(F.col(_HIST) * F.pow(F.col("__v") - F.col("__mean"), 2)).over(whole)
+    rows = rows.withColumn("__bsum", F.last("__brun").over(whole_bucket)).withColumn(
+        "__bn", F.last("__bcum").over(whole_bucket)
     )
+    rows = rows.withColumn("__bmean", F.col("__bsum") / F.col("__bn"))
+    buckets = rows.groupBy(*gkeys, "__b").agg(
+        F.first("__bn").alias("__bn"),
+        F.first("__bsum").alias("__bsum"),
+        F.first("__bmean").alias("__bmean"),
+        F.min("__v").alias("__bmin"),
+        F.max("__v").alias("__bmax"),
+        F.sum(c * F.pow(v - F.col("__bmean"), 2)).alias("__bm2"),
+    )
+
+    # Across a group's buckets (few rows per group): positions and moments.
+    by_bucket = Window.partitionBy(*gkeys).orderBy("__b")
+    b_running = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b_whole = by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    g = buckets.select(
+        *gkeys,
+        "__b",
+        "__bn",
+        "__bmean",
+        "__bm2",
+        F.sum("__bn").over(b_running).alias("__gcum"),
+        F.sum("__bsum").over(b_running).alias("__grun"),
+        F.sum("__bn").over(b_whole).alias("__n"),
+        F.first("__bmin").over(b_whole).alias("__min"),
+        F.last("__bmax").over(b_whole).alias("__max"),
+    )
+    g = g.withColumn("__sum", F.last("__grun").over(b_whole))
+    g = g.withColumn("__mean", F.col("__sum") / F.col("__n"))
     n = F.col("__n")
-    lo_rank = F.floor((n - 1) / 2) + 1
-    hi_rank = F.floor(n / 2) + 1
-    first_rank = F.col("__cum") - F.col(_HIST) + 1
-    covers_lo = (first_rank <= lo_rank) & (F.col("__cum") >= lo_rank)
-    covers_hi = (first_rank <= hi_rank) & (F.col("__cum") >= hi_rank)
-    middle = staged.where(covers_lo | covers_hi)
-    aggs = [
-        F.first("__n").alias(f"{prefix}n"),
-        F.first("__min").alias(f"{prefix}min"),
-        F.first("__max").alias(f"{prefix}max"),
-        ((F.max(F.when(covers_lo, F.col("__v"))) + F.max(F.when(covers_hi, F.col("__v")))) / 2).alias(
-            f"{prefix}median"
-        ),
-        F.first("__mean").alias(f"{prefix}mean"),
-        F.when(F.first("__n") > 1, F.sqrt(F.first("__ss") / (F.first("__n") - 1))).alias(
-            f"{prefix}stddev"
-        ),
+    first_rank = F.col("__gcum") - F.col("__bn") + 1
+    middle = _holds(first_rank, F.col("__gcum"), F.floor((n - 1) / 2) + 1) | _holds(
+        first_rank, F.col("__gcum"), F.floor(n / 2) + 1
+    )
+    g = g.withColumn("__middle", middle)
+
+    groups = g.groupBy(*gkeys).agg(
+        F.first("__n").alias("n"),
+        F.first("__min").alias("min"),
+        F.first("__max").alias("max"),
+        F.first("__mean").alias("mean"),
+        F.sum(F.col("__bm2") + F.col("__bn") * F.pow(F.col("__bmean") - F.col("__mean"), 2)).alias("__m2"),
+    )
+
+    # Median values, read from the one or two buckets holding the middle ranks.
+    targets = g.where("__middle").select(
+        *gkeys, "__b", (F.col("__gcum") - F.col("__bn")).alias("__offset"), F.col("__n").alias("__tn")
+    )
+    cand = _join_on_keys(rows.select(*gkeys, "__b", v, c, "__bcum"), targets, [*gkeys, "__b"])
+    cum = F.col("__offset") + F.col("__bcum")
+    start = cum - c + 1
+    tn = F.col("__tn")
+    covers_lo = _holds(start, cum, F.floor((tn - 1) / 2) + 1)
+    covers_hi = _holds(start, cum, F.floor(tn / 2) + 1)
+    medians = (
+        cand.where(covers_lo | covers_hi)
+        .groupBy(*gkeys)
+        .agg(((F.max(F.when(covers_lo, v)) + F.max(F.when(covers_hi, v))) / 2).alias("median"))
+    )
+
+    out = _join_on_keys(groups, medians, gkeys)
+    if distinct_of:
+        out = _join_on_keys(out, distinct, gkeys, "left")
+    stddev = F.when(F.col("n") > 1, F.sqrt(F.greatest(F.col("__m2"), F.lit(0.0)) / (F.col("n") - 1)))
+    cols = [
+        F.col("n").alias(f"{prefix}n"),
+        F.col("min").alias(f"{prefix}min"),
+        F.col("max").alias(f"{prefix}max"),
+        F.col("median").alias(f"{prefix}median"),
+        F.col("mean").alias(f"{prefix}mean"),
+        stddev.alias(f"{prefix}stddev"),
     ]
     if distinct_of:
-        aggs.append(F.first("__distinct").alias(f"{prefix}distinct"))
-    if keys:
-        return middle.groupBy(*keys).agg(*aggs)
-    return middle.agg(*aggs).where(F.col(f"{prefix}n").isNotNull())
+        cols.append(F.coalesce(F.col("__distinct"), F.lit(0)).alias(f"{prefix}distinct"))
+    return out.select(*keys, *cols)
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str = "negotiated_rate") -> DataFrame:

@@ -1,7 +1,7 @@
 -- Virginia's current negotiated rates by entity, normalised name, code and class.
 SELECT reporting_entity_name AS network, normalized_name, billing_code_type || ' ' || billing_code AS code, billing_class,
        count(*) AS rate_count, CAST(round(CAST(printf('%.20f', min(negotiated_rate)) AS DECIMAL(38,20)), 2) AS DOUBLE) AS min_rate, CAST(round(CAST(printf('%.20f', max(negotiated_rate)) AS DECIMAL(38,20)), 2) AS DOUBLE) AS max_rate,
-       CAST(round(CAST(printf('%.20f', median(negotiated_rate)) AS DECIMAL(38,20)), 2) AS DOUBLE) AS median_rate, CAST(round(CAST(printf('%.20f', (list_reduce(list_transform(map_entries(histogram(negotiated_rate)), lambda e: e.key * e.value), lambda a, b: a + b) / count(negotiated_rate))) AS DECIMAL(38,20)), 2) AS DOUBLE) AS avg_rate,
+       CAST(round(CAST(printf('%.20f', median(negotiated_rate)) AS DECIMAL(38,20)), 2) AS DOUBLE) AS median_rate, CAST(round(CAST(printf('%.20f', ((struct_extract(list_reduce(list_transform(map_entries(histogram(negotiated_rate)), lambda e: {'b': floor(least(greatest(e.key, -1e15), 1e15))::DOUBLE, 's': e.key * e.value}), lambda acc, e: CASE WHEN acc.b = e.b THEN {'t': acc.t, 'b': acc.b, 's': acc.s + e.s} ELSE {'t': acc.t + acc.s, 'b': e.b, 's': e.s} END, {'t': 0.0::DOUBLE, 'b': NULL::DOUBLE, 's': 0.0::DOUBLE}), 't') + struct_extract(list_reduce(list_transform(map_entries(histogram(negotiated_rate)), lambda e: {'b': floor(least(greatest(e.key, -1e15), 1e15))::DOUBLE, 's': e.key * e.value}), lambda acc, e: CASE WHEN acc.b = e.b THEN {'t': acc.t, 'b': acc.b, 's': acc.s + e.s} ELSE {'t': acc.t + acc.s, 'b': e.b, 's': e.s} END, {'t': 0.0::DOUBLE, 'b': NULL::DOUBLE, 's': 0.0::DOUBLE}), 's')) / count(negotiated_rate))) AS DECIMAL(38,20)), 2) AS DOUBLE) AS avg_rate,
        CAST(round(CAST(printf('%.20f', stddev_samp(negotiated_rate)) AS DECIMAL(38,20)), 2) AS DOUBLE) AS stddev_rate
 FROM price_facts WHERE state_code = 'VA' AND is_current AND negotiated_type = 'negotiated'
 GROUP BY 1, 2, 3, 4
