@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 from tallyrate.tables import read_table
 
 from .components import components
-from .repeated_text import text_with_key
-from .stage import list_column, per_batch, staged
+from .stage import list_column, per_batch, staged, text_with_key
 from .words import LOWER_ASCII, gram_hashes, gram_rows, mix, word_blocks
 
 SHINGLE_WORDS = 5

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyrate.tables import read_table
 
-from .stage import covered, list_column, per_batch, staged, sum_by_doc
+from .stage import covered, list_column, per_batch, row_key, staged, sum_by_doc
 from .words import IS_WORD, LOWER_ASCII, gram_hashes, gram_rows, mix, word_blocks
 
 MIN_WORDS = 10
@@ -39,7 +39,7 @@ _LINE_FOLD = LOWER_ASCII.copy()
 _LINE_FOLD[0x30:0x3A] = 0x30
 
 _FIGURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-_SCHEMA = f"doc_id long, host string, text_key long, {_FIGURES}, lines array<struct<line:long,context:long,words:int>>"
+_SCHEMA = f"doc_id long, host string, key long, {_FIGURES}, lines array<struct<line:long,context:long,words:int>>"
 _LINE = pa.struct([("line", pa.int64()), ("context", pa.int64()), ("words", pa.int32())])
 
 
@@ -103,7 +103,7 @@ def _figures(batch: pa.RecordBatch):
             [
                 own.column("doc_id"),
                 own.column("host"),
-                own.column("text_key"),
+                own.column("key"),
                 pa.array(np.diff(block.first)),
                 pa.array(sum_by_doc(letters, offsets)),
                 pa.array(sum_by_doc(_SYMBOL[data], offsets)),
@@ -111,7 +111,7 @@ def _figures(batch: pa.RecordBatch):
                 pa.array(_repeated_words(block.hashes(), block.first)),
                 list_column(lines, count),
             ],
-            names=["doc_id", "host", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"],
+            names=["doc_id", "host", "key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"],
         )
 
 
@@ -123,7 +123,7 @@ def quality_verdicts(
 ) -> DataFrame:
     """Judge each document of ``docs`` (doc_id, text, source as its host).
 
-    Returns one row per input row: doc_id, text_key (hash of the text), the text
+    Returns one row per input row: doc_id, ``key`` (hash of doc_id and text), the text
     figures, ``furniture_words`` (words in lines that are furniture on the host),
     ``base_failed`` (under 10 words, or over 20 % of the words in repeated 5-word
     windows) and ``kept``.
@@ -136,7 +136,7 @@ def quality_verdicts(
     read = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"),
-        F.xxhash64("text").alias("text_key"),
+        row_key(),
         F.col("text").cast("string").alias("text"),
     )
     base = staged(
@@ -166,4 +166,4 @@ def quality_verdicts(
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text figures and verdict of every document in the folder's ``documents``."""
-    return quality_verdicts(read_table(spark, folder, "documents")).drop("text_key")
+    return quality_verdicts(read_table(spark, folder, "documents")).drop("key")

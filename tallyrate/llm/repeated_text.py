@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tallyrate.tables import read_table
 
-from .stage import covered, per_batch, sum_by_doc
+from .stage import covered, per_batch, sum_by_doc, text_with_key, text_with_row, with_row
 from .words import WordBlock, gram_hashes, gram_rows, mix, word_blocks
 
 WINDOW = 35
@@ -169,33 +169,24 @@ def _cut(window: int, repeated: _Repeated) -> Callable:
                 pa.py_buffer(block.data[keep].tobytes()),
             )
             yield pa.RecordBatch.from_arrays(
-                [own.column("doc_id"), own.column("key"), pa.array(np.diff(block.first)), pa.array(removed), text.cast(pa.string())],
-                names=["doc_id", "key", "n_words", "n_removed", "text"],
+                [own.column("row"), pa.array(np.diff(block.first)), pa.array(removed), text.cast(pa.string())],
+                names=["row", "n_words", "n_removed", "text"],
             )
 
     return run
 
 
-def text_with_key(docs: DataFrame) -> DataFrame:
-    """doc_id, text and a key that equal rows share."""
-    return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("doc_id", "text").alias("key"),
-        F.col("text").cast("string").alias("text"),
-    )
-
-
 def remove_repeated_text(docs: DataFrame, window: int = WINDOW, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Cut every word out of ``docs`` (doc_id, text) that lies in a run of ``window``
     words occurring more than once, in other documents or the same one.
 
-    Returns one row per input row: doc_id, ``key`` (hash of doc_id and text),
-    n_words, n_removed, and ``text`` without the repeated runs; the white space
-    between the words that stay is kept as it was.
+    Returns one row per input row: ``row`` (its other columns), n_words, n_removed, and
+    ``text`` without the repeated runs; the white space between the words that stay is
+    kept as it was.
 
     Null texts count as empty. Texts shorter than ``window`` words never change.
     Repeated rows repeat each other, so all of their long passages go. An empty
-    table gives an empty result; other columns are ignored.
+    table gives an empty result.
     """
     spark = docs.sparkSession
     read = text_with_key(docs)
@@ -213,9 +204,10 @@ def remove_repeated_text(docs: DataFrame, window: int = WINDOW, sketch_bits: int
         .agg(F.collect_list("place").alias("alone"))
     )
     return (
-        read.join(alone, "key", "left")
+        text_with_row(docs)
+        .join(alone, "key", "left")
         .withColumn("alone", F.coalesce("alone", F.array().cast("array<int>")))
-        .mapInArrow(per_batch(_cut(window, repeated)), "doc_id long, key long, n_words long, n_removed long, text string")
+        .mapInArrow(per_batch(_cut(window, repeated)), with_row(docs, "n_words long, n_removed long, text string"))
     )
 
 
@@ -223,6 +215,7 @@ def run_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Per document of the folder's ``documents``: how many words stand in passages
     that occur more than once, and a digest of the words that stay."""
     kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
-    return remove_repeated_text(read_table(spark, folder, "documents")).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_text(docs).select(
+        "row.doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")
     )

@@ -7,7 +7,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyrate.session import checkpoint_dir
 
@@ -53,3 +55,33 @@ def list_column(values: pa.Array, counts: np.ndarray) -> pa.Array:
     """An Arrow list column from flat values and the length of each list."""
     ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), values)
+
+
+def row_key() -> Column:
+    """Hash of a document's id and text, by which results find their way back to it.
+    Only rows that agree in both share a key."""
+    return F.xxhash64("doc_id", "text").alias("key")
+
+
+def text_with_key(docs: DataFrame) -> DataFrame:
+    """doc_id, key and text of each document."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key(), F.col("text").cast("string").alias("text"))
+
+
+def text_with_row(docs: DataFrame) -> DataFrame:
+    """Key and text of each document, with its other columns in the struct ``row``,
+    where their names can't clash with any that an operator adds."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return docs.select(F.struct(*others).alias("row"), row_key(), F.col("text").cast("string").alias("text"))
+
+
+def with_row(docs: DataFrame, columns: str) -> StructType:
+    """Schema of ``row`` as :func:`text_with_row` makes it, followed by ``columns``."""
+    row = StructType([f for f in docs.schema if f.name != "text"])
+    return StructType([*StructType().add("row", row), *StructType.fromDDL(columns)])
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` without the documents whose key is in ``keys``."""
+    rows = docs.select(F.struct("*").alias("row"), row_key())
+    return rows.join(keys.select("key"), "key", "left_anti").select("row.*")

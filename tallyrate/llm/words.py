@@ -91,13 +91,14 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         row = stop
 
 
-def split_words(texts: pa.Array) -> WordBlock:
-    """Find the words of a large_string array without nulls."""
+def split_words(texts: pa.Array, in_word: np.ndarray = IS_WORD) -> WordBlock:
+    """Find the words of a large_string array without nulls; ``in_word`` tells which
+    bytes belong to words."""
     raw = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     body = texts.buffers()[2]
     data = np.frombuffer(body, np.uint8)[raw[0] : raw[-1]] if body is not None and body.size else np.zeros(0, np.uint8)
     offsets = raw - raw[0]
-    word = IS_WORD[data]
+    word = in_word[data]
     start, end = word.copy(), word.copy()
     start[1:] &= ~word[:-1]
     end[:-1] &= ~word[1:]
