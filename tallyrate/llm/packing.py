@@ -15,7 +15,6 @@ import os
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +24,13 @@ from tokenizers import Tokenizer
 
 from tallyrate.tables import read_table
 
+from .parts import PartCache, cut_texts, in_a_row, text_bytes
 from .stage import per_batch, staged
-from .words import WordBlock, split_words, text_blocks
+from .words import WordBlock, text_blocks
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
 GROUP_PIECES = 4000
-# Distinct parts of texts whose token ids a worker remembers, about 40 bytes each.
-CACHE_PARTS = 3_000_000
 _TURNS = 20
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -54,70 +52,36 @@ _STOP = _sure((0x21, 0x21), (0x2C, 0x2C), (0x2E, 0x2E), (0x3A, 0x3B), (0x3F, 0x3
 def _parts(texts: pa.Array) -> WordBlock:
     """Cut texts where the tokeniser always cuts: before a space with something after
     it, on either side of a line feed, and between a letter and a punctuation mark."""
-    block = split_words(texts, np.ones(256, dtype=bool))
-    data, offsets = block.data, block.offsets
+    data = text_bytes(texts)
     cut = np.zeros(len(data) + 1, dtype=bool)
     if len(data) > 1:
         before, after = data[:-1], data[1:]
         cut[:-2] |= (before == 0x20) & _SOLID[after]
         cut[1:-1] |= ((before == 0x0A) & _SOLID[after]) | ((after == 0x0A) & _SOLID[before] & (before < 0x80))
         cut[1:-1] |= _LETTER[before] & _STOP[after]
-    cut[offsets] = True
-    starts = np.flatnonzero(cut[:-1])
-    return WordBlock(data, offsets, starts, np.append(starts[1:], len(data)), np.searchsorted(starts, offsets))
+    return cut_texts(texts, cut)
 
 
-class _Encoder:
-    """Token ids of texts. Parts of texts are encoded once and remembered by hash."""
+class _Encoder(PartCache):
+    """Token ids of texts, with the tokeniser kept from task to task."""
 
     now: _Encoder | None = None
 
     def __init__(self, model: str):
+        super().__init__()
         self.model = model
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
-        self._forget()
 
     @classmethod
     def of(cls, model: str) -> _Encoder:
-        """The one of this worker process, kept from task to task."""
+        """The one of this worker process."""
         if cls.now is None or cls.now.model != model:
             cls.now = cls(model)
         return cls.now
 
-    def _forget(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)  # sorted
-        self.begin = self.size = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        size = np.array([len(x) for x in found], np.int64)
-        begin = len(self.ids) + np.cumsum(size) - size
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum())])
-        at = np.searchsorted(self.hashes, hashes)
-        self.hashes = np.insert(self.hashes, at, hashes)
-        self.begin, self.size = np.insert(self.begin, at, begin), np.insert(self.size, at, size)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of some texts in a row, and where each text's begin."""
-        block = _parts(texts)
-        hashes, first, which = np.unique(block.hashes(), return_index=True, return_inverse=True)
-        if len(self.hashes) > CACHE_PARTS:
-            self._forget()
-        at = np.searchsorted(self.hashes, hashes)
-        new = np.ones(len(hashes), bool)
-        inside = at < len(self.hashes)
-        new[inside] = self.hashes[at[inside]] != hashes[inside]
-        if new.any():
-            raw = block.data.tobytes()
-            spans = zip(block.starts[first[new]].tolist(), block.ends[first[new]].tolist())
-            self._learn(hashes[new], [raw[a:b].decode() for a, b in spans])
-            at = np.searchsorted(self.hashes, hashes)
-        size = self.size[at][which]
-        ends = np.concatenate([[0], np.cumsum(size)])
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.begin[at][which] - ends[:-1], size)]
-        return ids, ends[block.first]
+    def look_up(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return in_a_row([e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
 
 
 def _tokenised(shared, size: int):
@@ -126,7 +90,7 @@ def _tokenised(shared, size: int):
         end = SEPARATOR.to_bytes(4, "little")
         for row, texts in text_blocks(batch.column("text")):
             docs = batch.column("doc_id").slice(row, len(texts)).to_pylist()
-            ids, first = encoder.encode(texts)
+            ids, first = encoder.encode(_parts(texts))
             data, out = memoryview(ids.astype("<u4").tobytes()), []
             for doc, low, high in zip(docs, first[:-1].tolist(), first[1:].tolist()):
                 n = high - low + 1
