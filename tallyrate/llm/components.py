@@ -9,7 +9,7 @@ from .stage import staged
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Group the ends of ``links`` (a long, b long) that links connect.
+    """Group the ends of ``links`` (two columns of longs) that links connect.
 
     Returns (node, root) for every node with a link to another one; ``root`` is the
     smallest node of its group and isn't listed itself. Alternately each node hands
@@ -17,6 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     stars are left; the number of turns grows with the logarithm of the longest
     chain. Null ends, loops and repeated links don't matter.
     """
+    links = links.toDF("a", "b")
     stars = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     stars = staged(stars.where("a is not null and b is not null and node != root").distinct(), "links")
     before = None

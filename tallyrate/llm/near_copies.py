@@ -6,7 +6,7 @@
    each further round fills one bin from all shingles, so that none stays empty. The
    share of equal bins estimates the similarity of two sets.
 2. Groups of bins make band keys. Documents that share one are candidates. They are
-   tied to one document drawn for that key, not to each other, so a key that many
+   tied to the first document with that key, not to each other, so a key that many
    documents share yields as many rows as documents. Ties whose fingerprints show
    little similarity are dropped.
 3. Candidates connected by ties form a family. A family's texts meet in a task, where
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tallyrate.tables import read_table
 
 from .components import components
-from .stage import list_column, per_batch, staged, text_with_key
+from .stage import list_column, per_batch, roughly_in, staged, text_with_key
 from .words import LOWER_ASCII, gram_hashes, gram_rows, mix, word_blocks
 
 SHINGLE_WORDS = 5
@@ -124,42 +124,46 @@ def _sketches(size: int):
     return run
 
 
-def _links(nodes, values, count, old, percent: int) -> list[tuple[int, int]]:
-    """Links that connect what similarity connects among some sets: a spanning
-    forest. ``old`` marks sets that are compared with the others only."""
+def _groups(nodes, values, count, old, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Connect what similarity connects among some sets: each set that isn't the
+    smallest node of its group, with that node. Sets marked ``old`` are compared with
+    the others only."""
     at = np.concatenate([[0], np.cumsum(count)])
     _, codes = np.unique(values, return_inverse=True)
-    mark = np.zeros(codes.max() + 1 if len(codes) else 0, np.int64)
+    mark = np.zeros(len(codes) + 1, np.int64)
+    root = nodes.copy()
     rest = np.arange(len(nodes))
-    found, line = [], []
     while len(rest):
-        if not line:
-            line, rest = [rest[0]], rest[1:]
-        x = line.pop()
-        others = rest[~old[rest]] if old[x] else rest
-        if not len(others):
-            continue
-        mine = codes[at[x] : at[x + 1]]
-        mark[mine] = 1
-        size = count[others]
-        pick = np.arange(size.sum()) + np.repeat(at[others] - np.concatenate([[0], np.cumsum(size)[:-1]]), size)
-        both = np.add.reduceat(mark[codes[pick]], np.concatenate([[0], np.cumsum(size)[:-1]]))
-        mark[mine] = 0
-        near = others[100 * both >= percent * (size + count[x] - both)]
-        found += [(nodes[x], nodes[y]) for y in near]
-        line += list(near)
-        rest = np.setdiff1d(rest, near, assume_unique=True)
-    return found
+        group, line, rest = [rest[0]], [rest[0]], rest[1:]
+        while line and len(rest):
+            x = line.pop()
+            others = rest[~old[rest]] if old[x] else rest
+            if not len(others):
+                continue
+            mine = codes[at[x] : at[x + 1]]
+            mark[mine] = 1
+            size = count[others]
+            begin = np.concatenate([[0], np.cumsum(size)[:-1]])
+            both = np.add.reduceat(mark[codes[np.arange(size.sum()) + np.repeat(at[others] - begin, size)]], begin)
+            mark[mine] = 0
+            near = others[100 * both >= percent * (size + count[x] - both)]
+            group.extend(near)
+            line.extend(near)
+            rest = np.setdiff1d(rest, near, assume_unique=True)
+        root[group] = nodes[group].min()
+    apart = root != nodes
+    return nodes[apart], root[apart]
 
 
 def _confirm(size: int, percent: int):
     """Rows come sorted by (family, unit); each unit is compared on its own."""
 
-    def compare(parts: list[tuple]) -> pa.RecordBatch:
+    def compare(family: int, parts: list[tuple]) -> pa.RecordBatch:
         nodes, old, count, values = (np.concatenate(x) for x in zip(*parts))
-        found = _links(nodes, values, count, old, percent)
-        a, b = zip(*found) if found else ((), ())
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+        a, b = _groups(nodes, values, count, old, percent)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(a), family)), pa.array(a), pa.array(b)], names=["family", "node", "root"]
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, now = [], None
@@ -173,27 +177,26 @@ def _confirm(size: int, percent: int):
             cuts = np.flatnonzero((family[1:] != family[:-1]) | (unit[1:] != unit[:-1])) + 1
             for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
                 if held and (family[a], unit[a]) != now:
-                    yield compare(held)
+                    yield compare(now[0], held)
                     held = []
                 now = family[a], unit[a]
                 held.append((node[a:b], old[a:b], count[a:b], values[ends[a] : ends[b]]))
         if held:
-            yield compare(held)
+            yield compare(now[0], held)
 
     return run
 
 
 def _compared(texts: DataFrame, units: DataFrame, size: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) among sets that share a unit."""
-    rows = texts.join(units, "key").select("family", "unit", "node", "old", "text")
+    """What full sets connect within each unit: (family, node, root)."""
+    rows = roughly_in(texts, units, "key").join(units, "key").select("family", "unit", "node", "old", "text")
     dealt = rows.repartition("family", "unit").sortWithinPartitions("family", "unit")
-    return staged(dealt.mapInArrow(_confirm(size, percent), "a long, b long"), "confirmed")
+    return staged(dealt.mapInArrow(_confirm(size, percent), "family long, node long, root long"), "groups")
 
 
-def _stragglers(large: DataFrame, links: DataFrame) -> DataFrame:
+def _stragglers(large: DataFrame, roots: DataFrame) -> DataFrame:
     """Units that compare what isn't in a large family's largest group yet with the
     whole family."""
-    roots = components(links)
     now = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = now.groupBy("family", "root").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("family").agg(F.max(F.struct("n", "root")).alias("most")).select("family", "most.root")
@@ -232,16 +235,14 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     )
     base = staged(sketches, "sketches")
     members = base.select(F.explode("bands").alias("band"), "node", "bits1", "bits2")
-    drawn = F.struct(F.xxhash64("node", "band").alias("lot"), F.col("node").alias("to"), "bits1", "bits2")
-    pivots = (
-        members.groupBy("band")
-        .agg(F.min(drawn).alias("pivot"), F.min("node").alias("low"), F.max("node").alias("high"))
-        .where("low != high")
-        .select("band", "pivot")
-    )
-    differ = F.expr("bit_count(bits1 ^ pivot.bits1) + bit_count(bits2 ^ pivot.bits2)")
-    ties = members.join(pivots, "band").where((F.col("node") != F.col("pivot.to")) & (differ <= MAX_BITS))
-    stars = components(ties.select(F.col("node").alias("a"), F.col("pivot.to").alias("b")))
+    # Few keys are shared: find those first, so that the rest stays where it is.
+    shared = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    shared = staged(shared.select("band", F.col("low").alias("node")), "bands")
+    members = roughly_in(members, shared, "band")
+    firsts = members.join(shared, ["band", "node"]).select("band", F.struct("node", "bits1", "bits2").alias("first"))
+    differ = F.expr("bit_count(bits1 ^ first.bits1) + bit_count(bits2 ^ first.bits2)")
+    ties = members.join(firsts.dropDuplicates(["band"]), "band").where((F.col("node") != F.col("first.node")) & (differ <= MAX_BITS))
+    stars = components(ties.select("node", F.col("first.node").alias("root")))
     families = stars.select("node", F.col("root").alias("family")).union(stars.select("root", "root").distinct())
 
     # Of documents with equal sets, one is compared and the smallest doc_id counts.
@@ -260,11 +261,16 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     )
     units = placed.select("key", "node", "family", F.col("block").alias("unit"), F.lit(False).alias("old")).union(shown)
     texts = read.select("key", "text")
-    links = _compared(texts, units, shingle_words, percent)
+    found = _compared(texts, units, shingle_words, percent)
+    roots = found.select("node", "root")
     if not large.isEmpty():
-        links = links.union(_compared(texts, _stragglers(large, links), shingle_words, percent))
+        # The blocks of a large family are joined up, and what is left is compared again.
+        split = large.select("family").distinct()
+        joined = components(found.join(split, "family").select("node", "root"))
+        more = _compared(texts, _stragglers(large, joined), shingle_words, percent).select("node", "root")
+        roots = found.join(split, "family", "left_anti").select("node", "root").union(components(joined.union(more)))
 
-    groups = sets.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     answers = groups.join(named, "root").select("node", "component_id")
     return (

@@ -85,3 +85,22 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """``docs`` without the documents whose key is in ``keys``."""
     rows = docs.select(F.struct("*").alias("row"), row_key())
     return rows.join(keys.select("key"), "key", "left_anti").select("row.*")
+
+
+def roughly_in(rows: DataFrame, keys: DataFrame, key: str, slots: int = 1 << 19) -> DataFrame:
+    """Drop most ``rows`` whose 64-bit ``key`` isn't among ``keys``, before a join.
+
+    The keys are boiled down to ``slots`` words of 64 bits, which are broadcast: at most
+    so many rows, however many keys there are. Every row with a key in ``keys`` stays;
+    the more keys share the bits, the more others stay too.
+    """
+    cell = F.xxhash64(key, F.lit(7))
+    slot, bit = F.pmod(cell, F.lit(slots)).cast("int"), F.expr("1L << cast(_cell >> 58 & 63 as int)")
+    bits = (
+        keys.select(cell.alias("_cell"))
+        .select(F.pmod("_cell", F.lit(slots)).cast("int").alias("_slot"), bit.alias("_bit"))
+        .groupBy("_slot")
+        .agg(F.bit_or("_bit").alias("_bits"))
+    )
+    marked = rows.withColumn("_cell", cell).withColumn("_slot", slot).join(F.broadcast(bits), "_slot")
+    return marked.where(F.col("_bits").bitwiseAND(bit) != 0).select(rows.columns)
