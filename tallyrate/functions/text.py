@@ -20,8 +20,9 @@ BOM = "﻿"
 # One CSV field after its separator: a double-quoted field with "" escapes,
 # or a run of non-comma characters. Lines get a leading comma first, so that
 # every match is non-empty (an empty match would make the regex engine step
-# over the following separator).
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# over the following separator). The quoted part never gives back what it took,
+# so that long or unclosed fields don't exhaust the stack.
+_CSV_FIELD = r',("(?:[^"]|"")*+"|[^,]*)'
 
 # Em dash with spaces: the separator of a 'Payer — Plan' label.
 PLAN_SEPARATOR = " — "
@@ -105,3 +106,11 @@ def plan_label(payer: Column, plan: Column | None) -> Column:
     if plan is None:
         return payer
     return F.when(is_blank(plan), payer).otherwise(F.concat(payer, F.lit(PLAN_SEPARATOR), plan))
+
+
+def is_json_object(text: Column | str) -> Column:
+    """Whether a text is one complete JSON object, whatever its fields: no second
+    document, single quotes or NaN."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), "array<map<string,string>>", strict)
+    return F.coalesce((F.size(wrapped) == 1) & wrapped[0].isNotNull(), F.lit(False))

@@ -21,8 +21,7 @@ once.
 
 JSON files are decoded with an explicit schema (every scalar read as text, so
 an unexpected number or string never voids a whole document). A document is
-valid only when the decoder reports no corrupt record and the text ends with
-the closing brace.
+valid only when it is one complete object with nothing before or after it.
 """
 
 from __future__ import annotations
@@ -42,7 +41,7 @@ from tallyrate.functions import (
     strip_ws,
     title_case,
 )
-from tallyrate.functions.text import PLAN_SEPARATOR, field_at
+from tallyrate.functions.text import PLAN_SEPARATOR, field_at, is_json_object
 
 # Code systems preferred when a CSV line carries several codes.
 CSV_PREFERRED_TYPES = ("CPT", "HCPCS", "MS-DRG", "APR-DRG", "ICD-10-CM", "NDC")
@@ -278,13 +277,7 @@ def file_status(charge_files: DataFrame) -> DataFrame:
     )
     is_json = F.col("format") == FORMAT_JSON
     decoded = layouts.select("file_id", "format", "content_bytes", "text", F.when(is_json, doc).alias("doc"))
-    valid = F.coalesce(
-        is_json
-        & F.col("doc").isNotNull()
-        & F.col("doc._corrupt_record").isNull()
-        & F.regexp_replace(F.col("text"), r"\s+\z", "").endswith("}"),
-        F.lit(False),
-    )
+    valid = F.when(is_json, is_json_object("text")).otherwise(False)
     return decoded.select(
         "file_id",
         "format",
@@ -523,13 +516,8 @@ def json_documents(charge_files: DataFrame) -> DataFrame:
         F.col("text"), CHARGES_JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
     )
     decoded = base.withColumn("doc", F.when(F.col("is_json"), doc))
-    valid = (
-        F.col("is_json")
-        & F.col("doc").isNotNull()
-        & F.col("doc._corrupt_record").isNull()
-        & F.regexp_replace(F.col("text"), r"\s+\z", "").endswith("}")
-    )
-    return decoded.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("text")
+    valid = F.when(F.col("is_json"), is_json_object("text")).otherwise(False)
+    return decoded.withColumn("valid", valid).drop("text")
 
 
 def _items_of(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tallyrate.functions.text import is_json_object
 from tallyrate.functions import (
     csv_fields,
     drop_bom,
@@ -103,3 +104,25 @@ def test_compare_prices_text_path_matches_brute_force(spark):
     )
     assert got == hits[:200]
     assert got
+
+
+def test_csv_fields_take_long_and_unclosed_quotes(spark):
+    long, unclosed = '"' + "x" * 100_000 + '",b', 'a,"' + "y," * 5_000
+    rows = spark.createDataFrame([(long,), (unclosed,)], "line string").select(csv_fields("line").alias("f")).collect()
+    assert [len(rows[0].f), rows[0].f[0], rows[0].f[1]] == [2, "x" * 100_000, "b"]
+    assert rows[1].f[0] == "a"
+
+
+def test_json_objects_are_told_strictly(spark):
+    cases = {
+        '{"a": 1}': True,
+        ' {"unknown": {"b": [1, null]}} \n': True,
+        "{'a': 1}": False,
+        '{"a": NaN}': False,
+        '{"a": 1} {"a": 2}': False,
+        '{"a": 1}, {"a": 2}': False,
+        '{"a": [1, 2': False,
+        "": False,
+    }
+    rows = spark.createDataFrame([(x,) for x in cases], "t string").select("t", is_json_object("t").alias("ok")).collect()
+    assert {r.t: r.ok for r in rows} == cases
