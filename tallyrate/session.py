@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
@@ -46,13 +48,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and staged tables.
 
     Taken from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory); jobs that need it fail loudly when neither is set,
-    because a machine-local folder does not survive executor loss.
+    checkpoint directory). When neither is set, a session on one machine gets a
+    folder of its own; on a cluster the job fails, because executors don't share
+    machine-local folders.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         value = jdir.get() if jdir.isDefined() else None
+    if not value and spark.sparkContext.master.startswith("local"):
+        value = tempfile.mkdtemp(prefix="tallyrate-")
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder"
