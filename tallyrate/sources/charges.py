@@ -401,6 +401,11 @@ def best_code_csv(charge_files: DataFrame) -> DataFrame:
     )
 
 
+def _listed(setting: Column) -> Column:
+    """A care setting as the fact table keeps it: a list, empty if there is none."""
+    return F.when(setting != "", F.array(setting)).otherwise(F.array().cast("array<string>")).alias("service_code")
+
+
 CSV_OUTPUT = (
     "source_file_id",
     "line_no",
@@ -470,6 +475,7 @@ def csv_price_rows(layouts: DataFrame, registry: DataFrame, formats: Sequence[st
         *_FILE_COLUMNS,
         strip_ws(field_at(fields, F.col("p_description"))).alias("name"),
         csv_billing_class(field_at(fields, F.col("p_setting"))).alias("billing_class"),
+        _listed(strip_ws(field_at(fields, F.col("p_setting")))),
         F.explode(charges).alias("c"),
     )
     return exploded.select(
@@ -487,19 +493,20 @@ def csv_price_rows(layouts: DataFrame, registry: DataFrame, formats: Sequence[st
         F.col("c.rate").alias("negotiated_rate"),
         "state_code",
         "ein",
+        "service_code",
     )
 
 
 def wide_csv_rows(layouts: DataFrame, registry: DataFrame) -> DataFrame:
     """Price rows of wide CSV files: one per data line and payer-plan group
     with a valid dollar rate."""
-    return csv_price_rows(layouts, registry, (FORMAT_WIDE,))
+    return csv_price_rows(layouts, registry, (FORMAT_WIDE,)).select(*CSV_OUTPUT)
 
 
 def tall_csv_rows(layouts: DataFrame, registry: DataFrame) -> DataFrame:
     """Price rows of tall CSV files: one per data line with a payer and a
     valid dollar rate."""
-    return csv_price_rows(layouts, registry, (FORMAT_TALL,))
+    return csv_price_rows(layouts, registry, (FORMAT_TALL,)).select(*CSV_OUTPUT)
 
 
 # -- JSON -----------------------------------------------------------------------
@@ -548,7 +555,7 @@ def best_code_json(charge_files: DataFrame) -> DataFrame:
     )
 
 
-def json_charge_rows(charge_files: DataFrame, registry: DataFrame) -> DataFrame:
+def json_price_rows(charge_files: DataFrame, registry: DataFrame) -> DataFrame:
     """Price rows of standard-charges JSON files: one per item, charge and
     payer entry with a valid dollar rate. Each document is decoded once and
     its header columns travel with its items."""
@@ -604,4 +611,10 @@ def json_charge_rows(charge_files: DataFrame, registry: DataFrame) -> DataFrame:
         F.col("p.rate").alias("negotiated_rate"),
         "state_code",
         "ein",
+        _listed(F.lower(F.col("setting"))),
     )
+
+
+def json_charge_rows(charge_files: DataFrame, registry: DataFrame) -> DataFrame:
+    """:func:`json_price_rows` without the care setting."""
+    return json_price_rows(charge_files, registry).drop("service_code")
