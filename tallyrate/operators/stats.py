@@ -5,10 +5,10 @@ group in one in-memory buffer on the final reducer; with a hot key (one
 hospital or one code carrying a third of the table) that buffer cannot spill
 and that one task does all the work. :func:`rate_summary` instead
 
-1. puts every value into an exact bucket (``floor(value)``, clamped),
-   shuffles rows by (group, bucket) -- a hot group is split over as many
-   tasks as it has buckets -- and counts them into a (group, value)
-   histogram, so repeated rates collapse;
+1. counts rows into a (group, value) histogram, where repeated rates combine
+   before the shuffle, and puts every value into an exact bucket
+   (``floor(value)``, clamped), so that a hot group is split over as many
+   tasks as it has buckets;
 2. orders values only within their (group, bucket);
 3. accumulates counts per group over *bucket* rows (few per group) to find the
    one or two buckets that hold the middle ranks, and reads the median values
@@ -25,6 +25,7 @@ per-bucket centred sums of squares with the exact parallel formula
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,10 +89,7 @@ def rate_summary(
             .agg(F.count(F.lit(1)).alias("__distinct"))
         )
     else:
-        # Hash-partitioning on (group, bucket) first lets the histogram and the
-        # in-bucket window share one shuffle, and spreads a hot group over its
-        # buckets.
-        hist = base.repartition(*gkeys, "__b").groupBy(*gkeys, "__b", value).agg(F.count(F.lit(1)).alias("__c"))
+        hist = base.groupBy(*gkeys, "__b", value).agg(F.count(F.lit(1)).alias("__c"))
     hist = hist.withColumnRenamed(value, "__v")
 
     # Within (group, bucket): running count and ascending running sum.
@@ -168,9 +166,15 @@ def rate_summary(
         .agg(((F.max(F.when(covers_lo, v)) + F.max(F.when(covers_hi, v))) / 2).alias("median"))
     )
 
-    out = _join_on_keys(groups, medians, gkeys)
-    if distinct_of:
-        out = _join_on_keys(out, distinct, gkeys, "left")
+    if keys:
+        out = _join_on_keys(groups, medians, gkeys)
+        if distinct_of:
+            out = _join_on_keys(out, distinct, gkeys, "left")
+    else:
+        # One row each and no key to join on: an aggregate folds them into one.
+        parts = [groups, medians, *([distinct] if distinct_of else [])]
+        parts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        out = parts.groupBy("__all").agg(*[F.max(name).alias(name) for name in parts.columns if name != "__all"])
     stddev = F.when(F.col("n") > 1, F.sqrt(F.greatest(F.col("__m2"), F.lit(0.0)) / (F.col("n") - 1)))
     cols = [
         F.col("n").alias(f"{prefix}n"),
@@ -191,6 +195,43 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str = "negotiated_ra
     return s.select(*keys, "median", "n")
 
 
+def exact_percentiles(
+    df: DataFrame, keys: Sequence[str], percents: Sequence[int], value: str = "negotiated_rate"
+) -> DataFrame:
+    """Key columns, ``n`` and the exact percentiles ``p<percent>`` of ``value``.
+
+    With a group's values in order at positions 0 to n - 1, a percentile is the value
+    at its share of n - 1, interpolated linearly between the two neighbours. Hot groups
+    are split by value as in :func:`rate_summary`. Rows with a null ``value`` are
+    ignored."""
+    keys = list(keys)
+    v, c, n = F.col("__v"), F.col("__c"), F.col("n")
+    values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("__v"))
+    hist = values.groupBy(*keys, value_bucket(v).alias("__b"), "__v").agg(F.count(F.lit(1)).alias("__c"))
+    up_to = (Window.unboundedPreceding, Window.currentRow)
+    in_bucket = Window.partitionBy(*keys, "__b").orderBy("__v").rowsBetween(*up_to)
+    by_bucket = Window.partitionBy(*keys).orderBy("__b").rowsBetween(*up_to)
+    buckets = hist.groupBy(*keys, "__b").agg(F.sum("__c").alias("__bn"))
+    buckets = buckets.select(
+        *keys,
+        "__b",
+        (F.sum("__bn").over(by_bucket) - F.col("__bn")).alias("__before"),
+        F.sum("__bn").over(Window.partitionBy(*keys)).alias("n"),
+    )
+    rows = _join_on_keys(hist.withColumn("__upto", F.sum(c).over(in_bucket)), buckets, [*keys, "__b"])
+    end = F.col("__before") + F.col("__upto")
+    found, columns = [], []
+    for p in percents:
+        rest = p * (n - 1) % 100
+        place = ((p * (n - 1) - rest) / 100).cast("long")
+        for name, at in ((f"__low{p}", place), (f"__high{p}", F.least(place + 1, n - 1))):
+            found.append(F.max(F.when(_holds(end - c, end - 1, at), v)).alias(name))
+        low, high = F.col(f"__low{p}"), F.col(f"__high{p}")
+        between = low * (1 - rest / 100) + high * (rest / 100)
+        columns.append(F.when((rest == 0) | (low == high), low).otherwise(between).alias(f"p{p}"))
+    return rows.groupBy(*keys, "n").agg(*found).select(*keys, "n", *columns)
+
+
 def rank_smaller(order_col: str, partition: Sequence[str] = ()) -> Column:
     """1 + number of rows in the partition with a strictly smaller value."""
     w = Window.partitionBy(*partition) if partition else Window.partitionBy(F.lit(0))

@@ -69,7 +69,7 @@ def file_ingest_id(file_id: Column, location: Column, landed_at: Column) -> Colu
 def standard_charge_rows(charge_files: DataFrame, registry: DataFrame) -> DataFrame:
     """Price rows of every landed standard-charge file (wide, tall, JSON)."""
     csv = C.csv_price_rows(C.file_layouts(charge_files), registry).drop("line_no")
-    return csv.unionByName(C.json_charge_rows(charge_files, registry))
+    return csv.unionByName(C.json_price_rows(charge_files, registry))
 
 
 def current_files(charge_files: DataFrame, rows: DataFrame) -> DataFrame:
@@ -101,9 +101,7 @@ def with_current_flag(charge_files: DataFrame, rows: DataFrame) -> DataFrame:
         F.col("file_id").alias("source_file_id"), F.lit(True).alias("is_current")
     )
     out = rows.join(latest, "source_file_id", "left")
-    return out.withColumn("is_current", F.coalesce(F.col("is_current"), F.lit(False))).select(
-        *STANDARD_CHARGE_OUTPUT
-    )
+    return out.withColumn("is_current", F.coalesce(F.col("is_current"), F.lit(False)))
 
 
 def ingest_standard_charges(charge_files: DataFrame, registry: DataFrame) -> DataFrame:
@@ -115,7 +113,8 @@ def ingest_standard_charges(charge_files: DataFrame, registry: DataFrame) -> Dat
     branches differ, so no exchange can be shared). The production run
     (:func:`tallyrate.plans.jobs.run_standard_charge_ingest`) writes the parsed
     rows once to storage and computes the flags from them."""
-    return with_current_flag(charge_files, charge_rows_with_ids(charge_files, registry))
+    rows = with_current_flag(charge_files, charge_rows_with_ids(charge_files, registry))
+    return rows.select(*STANDARD_CHARGE_OUTPUT)
 
 
 # -- file checks ---------------------------------------------------------------
