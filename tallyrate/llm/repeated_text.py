@@ -79,15 +79,18 @@ def _cells(values: np.ndarray, bits: int) -> Iterator[np.ndarray]:
 
 def _sketch(window: int, bits: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((SKETCH_ROWS, 1 << bits), np.uint8)
+        # Counters stop at two, so one bit tells "seen" and another "seen again".
+        flags = np.zeros((2, SKETCH_ROWS, 1 << bits >> 3), np.uint8)
         for batch in batches:
             for _, block in word_blocks(batch.column("text")):
-                for row, cells in zip(counts, _cells(_Runs(block, window).anchor_places(), bits)):
+                for seen, again, cells in zip(*flags, _cells(_Runs(block, window).anchor_places(), bits)):
                     cell, n = np.unique(cells, return_counts=True)
-                    row[cell] = np.minimum(row[cell] + np.minimum(n, 2), 2)
-        if counts.any():
-            packed = np.packbits(counts >= 1).tobytes() + np.packbits(counts >= 2).tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(packed, 1)], pa.binary())], names=["sketch"])
+                    slot, bit = cell >> 3, np.uint8(128) >> (cell & 7).astype(np.uint8)
+                    more = (n > 1) | (seen[slot] & bit > 0)
+                    np.bitwise_or.at(seen, slot, bit)
+                    np.bitwise_or.at(again, slot[more], bit[more])
+        if flags.any():
+            yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(flags.tobytes(), 1)], pa.binary())], names=["sketch"])
 
     return run
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text bytes handled at a time inside a task; a longer document is taken alone.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 IS_WORD = np.ones(256, dtype=bool)
 IS_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
