@@ -194,7 +194,7 @@ def oversized_files(
 def charge_file_ids(charge_files: DataFrame, registry: DataFrame) -> DataFrame:
     """Text file id of each standard-charge file: the last path segment of its
     location without '.csv' (registry format csv) or '.json' (format json)."""
-    reg = F.broadcast(registry.select("hospital_id", "fmt"))
+    reg = registry.select("hospital_id", "fmt")
     seg = F.substring_index(F.col("location"), "/", -1)
     return charge_files.select("file_id", "hospital_id", "location").join(reg, "hospital_id", "left").select(
         "file_id",
