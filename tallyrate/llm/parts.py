@@ -10,7 +10,7 @@ import pyarrow as pa
 from .words import WordBlock, split_words
 
 # Distinct parts whose ids a worker remembers, about 40 bytes each.
-CACHE_PARTS = 3_000_000
+CACHE_PARTS = 1_000_000
 
 _ALL = np.ones(256, dtype=bool)
 
