@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -32,6 +33,7 @@ from .stage import list_column, per_batch, staged, with_row
 from .words import text_blocks
 
 CHUNK_CHARS = 20_000
+DECODE_ROWS = 100
 _NEVER = -(1 << 60)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -153,13 +155,15 @@ class _Lockstep:
 
 
 class _Words(PartCache):
-    """Pieces of texts, word by word: no piece has a space after another character."""
+    """Pieces of texts, word by word: no piece has a space after another character.
+    Line feeds stand alone where no piece has them."""
 
     now: _Words | None = None
 
     def __init__(self, pieces: Pieces):
         super().__init__()
         self.pieces, self.lockstep = pieces, _Lockstep(pieces)
+        self.lines_apart = not any("\n" in p for p in pieces.known)
 
     @classmethod
     def of(cls, shared) -> _Words:
@@ -170,15 +174,22 @@ class _Words(PartCache):
     def look_up(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         short = np.array([self.lockstep.fits(p) for p in parts], bool)
         ids, size = self.lockstep.segment([p for p, s in zip(parts, short) if s])
-        if short.all():
-            return ids, size
-        fast = iter(np.split(ids, np.cumsum(size)[:-1]))
-        return in_a_row([next(fast) if s else _trace(_paths(p, len(p), self.pieces)[1], len(p)) for p, s in zip(parts, short)])
+        others, length = in_a_row([_trace(_paths(p, len(p), self.pieces)[1], len(p)) for p, s in zip(parts, short) if not s])
+        sizes = np.zeros(len(parts), np.int64)
+        sizes[short], sizes[~short] = size, length
+        from_short = np.repeat(short, sizes)
+        out = np.zeros(len(from_short), np.uint32)
+        out[from_short], out[~from_short] = ids, others
+        return out, sizes
 
     def segment(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data = text_bytes(texts)
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
+        if self.lines_apart:
+            feed = data == 0x0A
+            cut[:-1] |= feed
+            cut[1:] |= feed
         return self.encode(cut_texts(texts, cut))
 
 
@@ -220,15 +231,15 @@ class Chunk:
                 out[state, : len(tail)] = tail
         return np.maximum(out, _NEVER)
 
-    def ids(self, start: int, end: int, between: list[int]) -> list[int]:
+    def ids(self, start: int, end: int, between: np.ndarray) -> np.ndarray:
         """Pieces of the best path between two states; ``between`` are those of the
         text that all paths share."""
         if self.first >= self.size:
             step = _paths(self.text[start:], self.size - start, self.pieces)[1]
-            return _trace(step, self.size - start + end)
+            return np.array(_trace(step, self.size - start + end), np.int32)
         out = _paths(self.text[self.last :], self.size - self.last, self.pieces)[1]
         head = _trace(self._ways_in(start)[1], self.first - start)
-        return [*head, *between, *_trace(out, self.size - self.last + end)]
+        return np.concatenate([head, between, _trace(out, self.size - self.last + end)]).astype(np.int32)
 
 
 def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -283,13 +294,16 @@ def _states(longest: int):
 def _traced(shared):
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = _Words.of(shared)
-        rows = batch.select(["part", "size", "enter", "leave"]).to_pylist()
-        chunks = [Chunk(r["part"], r["size"], words.pieces) for r in rows]
-        ids, first = words.segment(pa.array([c.shared for c in chunks], pa.large_string()))
-        found = [c.ids(r["enter"], r["leave"], ids[a:b].tolist()) for c, r, a, b in zip(chunks, rows, first[:-1], first[1:])]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("row"), batch.column("chunk"), pa.array(found, pa.list_(pa.int32()))], names=["row", "chunk", "ids"]
-        )
+        for row, texts in text_blocks(batch.column("part")):
+            own = batch.slice(row, len(texts))
+            rows = own.select(["part", "size", "enter", "leave"]).to_pylist()
+            chunks = [Chunk(r["part"], r["size"], words.pieces) for r in rows]
+            ids, first = words.segment(pa.array([c.shared for c in chunks], pa.large_string()))
+            found = [c.ids(r["enter"], r["leave"], ids[a:b]) for c, r, a, b in zip(chunks, rows, first[:-1], first[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [own.column("row"), own.column("chunk"), list_column(pa.array(np.concatenate(found)), [len(x) for x in found])],
+                names=["row", "chunk", "ids"],
+            )
 
     return run
 
@@ -339,9 +353,16 @@ def encode_subwords(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_C
 
 def _texts(shared):
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        pieces = shared.value.texts
-        ids = [b"".join(map(pieces.__getitem__, x.as_py() or ()))[1:].decode(errors="replace") for x in batch.column("ids")]
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(ids, pa.string())], names=["row", "text"])
+        pieces = pa.array(shared.value.texts, pa.large_binary())
+        for start in range(0, batch.num_rows, DECODE_ROWS):
+            own = batch.slice(start, DECODE_ROWS)
+            lists = own.column("ids")
+            spelled = pieces.take(lists.flatten())
+            size = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+            ends = np.frombuffer(spelled.buffers()[1], np.int64)[np.concatenate([[0], np.cumsum(size)])].tolist()
+            data = memoryview(spelled.buffers()[2] or b"")
+            texts = [str(data[a + 1 : b], "utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.RecordBatch.from_arrays([own.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
 
     return run
 
