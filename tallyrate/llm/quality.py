@@ -7,14 +7,17 @@ itself.
 
 Copies of a document repeat all of its lines, which makes none of them furniture.
 So besides the documents with a line, its surroundings are counted: a line counts
-as furniture only if most of those documents continue differently after it.
+as furniture only if most of those documents differ in the line after it or in the
+one before. Menus and footers have many lines, of which only the outer ones border on
+something different. So furniture lines are passed over and the rest is judged again,
+until nothing is added: a block is taken from its ends inwards.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyrate.tables import read_table
@@ -26,7 +29,7 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 # A line is furniture from this many documents of a host on, if at least the given
-# share of them continue differently after it.
+# share of them differ in what comes next to it on one side.
 LINE_DOCS = 50
 LINE_CONTEXT_SHARE = 0.5
 # Share of its words that a document must keep without furniture lines.
@@ -39,8 +42,8 @@ _LINE_FOLD = LOWER_ASCII.copy()
 _LINE_FOLD[0x30:0x3A] = 0x30
 
 _FIGURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-_SCHEMA = f"doc_id long, host string, key long, {_FIGURES}, lines array<struct<line:long,context:long,words:int>>"
-_LINE = pa.struct([("line", pa.int64()), ("context", pa.int64()), ("words", pa.int32())])
+_SCHEMA = f"doc_id long, host string, key long, {_FIGURES}, lines array<struct<line:long,before:long,after:long,words:int>>"
+_LINE = pa.struct([("line", pa.int64()), ("before", pa.int64()), ("after", pa.int64()), ("words", pa.int32())])
 
 
 def _repeated_lines(text: bytes) -> int:
@@ -65,8 +68,8 @@ def _repeated_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _lines(block, hashes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Each document's distinct lines with a word: hash, hash of the next line (of
-    the one before for the last), and number of words."""
+    """Each document's distinct lines with a word, in order: hash, hashes of the lines
+    before and after (0 at the ends), and number of words."""
     breaks = np.flatnonzero(block.data == 0x0A)
     doc = block.doc_of_word()
     line = np.searchsorted(breaks, block.starts) + doc
@@ -75,19 +78,20 @@ def _lines(block, hashes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     place = (np.arange(len(line)) - np.repeat(new, size)).astype(np.uint64)
     value = mix(np.add.reduceat(mix(hashes + place * np.uint64(0x9E3779B97F4A7C15)), new)) if len(new) else np.zeros(0, np.uint64)
     owner = doc[new]
-    context = np.zeros(len(new), np.uint64)
-    if len(new) > 1:
-        together = owner[1:] == owner[:-1]
-        context[1:][together] = value[:-1][together]
-        context[:-1][together] = value[1:][together]
     order = np.lexsort((np.arange(len(new)), value, owner))
     o, v = owner[order], value[order]
     once = np.flatnonzero(np.concatenate([[True], (o[1:] != o[:-1]) | (v[1:] != v[:-1])])) if len(order) else order
     words = np.add.reduceat(size[order], once) if len(once) else np.zeros(0, np.int64)
     pick = order[once]
+    back = np.argsort(pick)
+    pick, words = pick[back], words[back]
+    found = value[pick].view(np.int64)
+    before, after = np.zeros_like(found), np.zeros_like(found)
+    together = owner[pick][1:] == owner[pick][:-1]
+    before[1:][together] = found[:-1][together]
+    after[:-1][together] = found[1:][together]
     rows = pa.StructArray.from_arrays(
-        [pa.array(value[pick].view(np.int64)), pa.array(context[pick].view(np.int64)), pa.array(words.astype(np.int32))],
-        fields=list(_LINE),
+        [pa.array(found), pa.array(before), pa.array(after), pa.array(words.astype(np.int32))], fields=list(_LINE)
     )
     return rows, np.bincount(owner[pick], minlength=block.n_docs)
 
@@ -115,6 +119,44 @@ def _figures(batch: pa.RecordBatch):
         )
 
 
+def _varied(lines: DataFrame, share: float) -> DataFrame:
+    """(host, line) of ``lines`` that have different neighbours on one side in at least
+    ``share`` of their documents. At the end of a text the other side counts."""
+    ahead = F.when(F.col("after") != 0, F.col("after")).otherwise(F.col("before"))
+    behind = F.when(F.col("before") != 0, F.col("before")).otherwise(F.col("after"))
+    sides = [F.struct(F.lit(k).alias("side"), c.alias("context")) for k, c in enumerate((ahead, behind))]
+    return (
+        lines.select("host", "line", "docs", F.inline(F.array(*sides)))
+        .groupBy("host", "line", "docs", "side")
+        .agg(F.countDistinct("context").alias("contexts"))
+        .where(F.col("contexts") >= share * F.col("docs"))
+        .select("host", "line")
+        .distinct()
+    )
+
+
+def _past(lines: DataFrame, furniture: DataFrame) -> DataFrame:
+    """The ``lines`` that aren't ``furniture``, with the nearest others as neighbours."""
+    marked = lines.join(furniture.withColumn("known", F.lit(True)), ["host", "line"], "left")
+    for side, step, order in (("after", 1, F.desc("place")), ("before", -1, F.asc("place"))):
+        way = Window.partitionBy("row").orderBy(order)
+        beside = (F.lag("place").over(way) == F.col("place") + step) & F.lag("known").over(way)
+        marked = marked.withColumn("stop", F.when(~F.coalesce(beside, F.lit(False)), F.col(side)))
+        marked = marked.withColumn(side, F.last("stop", ignorenulls=True).over(way.rowsBetween(Window.unboundedPreceding, 0)))
+    return marked.where("known is null").drop("known", "stop")
+
+
+def _furniture(lines: DataFrame, share: float) -> DataFrame:
+    """(host, line) of the furniture among ``lines``, which all are frequent. There are
+    half as many turns as the longest block has lines."""
+    found = staged(_varied(lines, share), "furniture")
+    more = found
+    while not more.isEmpty():
+        more = staged(_varied(_past(lines, found), share), "furniture")
+        found = found.union(more)
+    return found
+
+
 def quality_verdicts(
     docs: DataFrame,
     line_docs: int = LINE_DOCS,
@@ -142,15 +184,10 @@ def quality_verdicts(
     base = staged(
         read.mapInArrow(per_batch(_figures), _SCHEMA).withColumn("row", F.monotonically_increasing_id()), "quality"
     )
-    lines = base.select("row", "host", F.inline("lines"))
-    furniture = (
-        lines.groupBy("host", "line", "context")
-        .agg(F.count("*").alias("n"))
-        .groupBy("host", "line")
-        .agg(F.sum("n").alias("docs"), F.count("*").alias("contexts"))
-        .where((F.col("docs") >= line_docs) & (F.col("contexts") >= context_share * F.col("docs")))
-        .select("host", "line")
-    )
+    lines = base.select("row", "host", F.posexplode("lines").alias("place", "l")).select("row", "host", "place", "l.*")
+    often = lines.groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") >= line_docs)
+    lines = staged(lines.join(often, ["host", "line"]), "frequent-lines")
+    furniture = _furniture(lines, context_share)
     lost = lines.join(furniture, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("furniture_words"))
     left = F.col("n_words") - F.col("furniture_words")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))

@@ -88,6 +88,16 @@ def test_quality_rules(docs, spark):
     assert {tuple(r) for r in kept.collect()} == {(33, False)}
 
 
+def test_furniture_of_many_lines(spark):
+    menu, footer = ("\n".join(f"{part} entry number {k}" for k in "abcde") for part in ("menu", "footer"))
+    pages = [(i, f"{menu}\n{words(100 + i, 12)}\n{footer}", "h") for i in range(60)]
+    # Near copies, each with another word changed.
+    lines = [words(300 + k, 12) for k in range(10)]
+    copies = [(100 + i, "\n".join(lines).replace(lines[i % 10].split()[i // 10], f"new{i}", 1), "copies") for i in range(60)]
+    got = quality_verdicts(spark.createDataFrame(pages + copies, "doc_id long, text string, source string")).collect()
+    assert {(r.doc_id < 100, r.furniture_words, r.kept) for r in got} == {(True, 40, False), (False, 0, True)}
+
+
 def test_personal_data(spark):
     made_up = [(1, "write to jo@ex.org or +1 (555) 010-9999, 10.0.0.256 10.0.0.1 card 4111 1111 1111 1111"), (2, None), (3, "")]
     named = [(10 + i, f"{words(i, 12)} Quillfeather jo.q@ex.org {words(50 + i, 12)}") for i in range(8)]
