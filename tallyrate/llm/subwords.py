@@ -1,23 +1,21 @@
-"""Encoding texts into subword pieces of highest total score, and decoding them.
-
-The pieces come from a SentencePiece model. Its order by frequency gives each piece a
-score, the logarithm of its share by Zipf's law, in whole numbers so that sums don't
-depend on their order. The best segmentation is a longest path through a text.
-
-Texts of usual length are segmented word by word. A giant text is split into chunks
-that tasks handle on their own. A piece may reach over the end of a chunk; how many
-characters it takes from the next one is the state at the boundary. Each chunk yields a
-matrix of best scores from state to state. Max-plus products of these matrices are
-associative, so all prefixes of a text are found in a few steps; they fix the state at
-every boundary, and then each chunk finds its own pieces.
+"""Encoding texts into the subword pieces of a SentencePiece BPE model, and decoding them.
+
+A text starts as single characters. Of all neighbours that make a piece together, those
+whose piece the model ranks first are merged, the leftmost of equals, until no two make
+a piece. Characters without a piece are spelled in bytes.
+
+No merge reaches over two neighbouring characters that no piece holds side by side, so
+texts can be cut there without changing the result. Texts of usual length are encoded
+word by word, each distinct word once. Giant texts are cut into chunks at such places,
+and tasks encode the chunks on their own.
 """
 
 from __future__ import annotations
 
-import math
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -34,19 +32,17 @@ from .words import text_blocks
 
 CHUNK_CHARS = 20_000
 DECODE_ROWS = 100
-_NEVER = -(1 << 60)
-_BASE = 0x9E3779B97F4A7C15
 
 
 @dataclass
 class Pieces:
-    """Vocabulary: score and [id] of each piece, ids of single bytes, and all texts."""
+    """Vocabulary: rank (lowest first) and id of each piece, ids of single bytes, all
+    texts, and which two characters stand side by side in a piece."""
 
-    known: dict[str, tuple[int, list[int]]]
+    known: dict[str, tuple[float, int]]
     byte_ids: list[int]
     texts: list[bytes]
-    longest: int = 1
-    byte_score: int = field(default=-20_000_000)
+    joined: set[str]
 
 
 def read_pieces(model_file: str) -> Pieces:
@@ -62,96 +58,40 @@ def read_pieces(model_file: str) -> Pieces:
             texts.append(b"")
         else:
             piece = piece.replace("▁", " ")
-            known[piece] = (-round(1e6 * math.log(len(known) + 2)), [i])
+            known[piece] = (-model.get_score(i), i)
             texts.append(piece.encode())
-    return Pieces(known, byte_ids, texts, max(map(len, known), default=1))
-
-
-def _paths(text: str, end: int, pieces: Pieces) -> tuple[list[int], list[tuple[int, list[int]]]]:
-    """Best scores from place 0 to every place of ``text``, with pieces that begin
-    before ``end``, and the last step to each: (where from, ids)."""
-    best, step = [0] + [_NEVER] * len(text), [(0, [])] * (len(text) + 1)
-    find, longest, size = pieces.known.get, pieces.longest, len(text)
-    for a in range(end):
-        here = best[a]
-        for b in range(a + 1, min(a + longest, size) + 1):
-            if found := find(text[a:b]):
-                score = here + found[0]
-                if score > best[b]:
-                    best[b], step[b] = score, (a, found[1])
-            elif b == a + 1:
-                raw = text[a].encode()
-                if here + pieces.byte_score * len(raw) > best[b]:
-                    best[b], step[b] = here + pieces.byte_score * len(raw), (a, [pieces.byte_ids[x] for x in raw])
-    return best, step
-
-
-def _trace(step: list[tuple[int, list[int]]], at: int) -> list[int]:
-    parts = []
-    while at:
-        at, ids = step[at]
-        parts.append(ids)
-    return [i for ids in reversed(parts) for i in ids]
-
-
-class _Lockstep:
-    """Segments many short words at once, place by place through all of them."""
-
-    width = 48
-
-    def __init__(self, pieces: Pieces):
-        starts = {p[:n] for p in pieces.known for n in range(1, len(p) + 1)}
-        score = {p: pieces.known[p] for p in starts if p in pieces.known}
-        keys = {}
-        for text in starts:
-            h = 0
-            for c in text:
-                h = (h * _BASE + ord(c) + 1) % (1 << 64)
-            keys[h] = score.get(text, (_NEVER, [0]))
-        self.keys = np.array(sorted(keys), np.uint64)
-        self.scores = np.array([keys[k][0] for k in sorted(keys)], np.int64)
-        self.ids = np.array([keys[k][1][0] for k in sorted(keys)], np.uint32)
-        self.single = {p for p in pieces.known if len(p) == 1}
-        self.longest = pieces.longest
-
-    def fits(self, word: str) -> bool:
-        return len(word) <= self.width and self.single.issuperset(word)
-
-    def segment(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """As :func:`in_a_row` gives it, for words that ``fits`` accepts."""
-        size = np.array([len(w) for w in words], np.int64)
-        width = int(size.max(initial=0))
-        codes = np.frombuffer("".join(w.ljust(width, "\0") for w in words).encode("utf-32-le"), np.uint32)
-        codes = codes.reshape(len(words), width).astype(np.uint64)
-        best = np.full((len(words), width + 1), _NEVER)
-        best[:, 0] = 0
-        back, piece = np.zeros(best.shape, np.int8), np.zeros(best.shape, np.uint32)
-        for a in range(width):
-            live = np.flatnonzero(size > a)
-            h = np.zeros(len(live), np.uint64)
-            for b in range(a + 1, min(a + self.longest, width) + 1):
-                h = h * np.uint64(_BASE) + codes[live, b - 1] + np.uint64(1)
-                at = np.minimum(np.searchsorted(self.keys, h), len(self.keys) - 1)
-                known = (self.keys[at] == h) & (size[live] >= b)
-                live, h, at = live[known], h[known], at[known]
-                if not len(live):
-                    break
-                score = best[live, a] + self.scores[at]
-                up = score > best[live, b]
-                better = live[up]
-                best[better, b], back[better, b], piece[better, b] = score[up], b - a, self.ids[at[up]]
-        rows, places, found = [], [], []
-        row, at = np.arange(len(words)), size.copy()
-        while len(row):
-            rows.append(row)
-            places.append(at)
-            found.append(piece[row, at])
-            at = at - back[row, at]
-            row, at = row[at > 0], at[at > 0]
-        if not rows:
-            return np.zeros(0, np.uint32), size
-        rows, places, found = map(np.concatenate, (rows, places, found))
-        return found[np.lexsort((places, rows))], np.bincount(rows, minlength=len(words))
+    return Pieces(known, byte_ids, texts, {p[k : k + 2] for p in known for k in range(len(p) - 1)})
+
+
+def merge_pieces(text: str, pieces: Pieces) -> list[int]:
+    """Ids of the pieces that the model's merges make of ``text``."""
+    find, n = pieces.known.get, len(text)
+    parts, before, after = list(text), list(range(-1, n - 1)), list(range(1, n + 1))
+    # Possible merges: rank, place of the left part, of the right part, merged length.
+    merges = [(found[0], k, k + 1, 2) for k in range(n - 1) if (found := find(text[k : k + 2]))]
+    heapify(merges)
+    while merges:
+        _, a, b, size = heappop(merges)
+        # A part that was merged since is empty or longer.
+        if not parts[a] or not parts[b] or len(parts[a]) + len(parts[b]) != size:
+            continue
+        parts[a] += parts[b]
+        parts[b] = ""
+        left, right = before[a], after[b]
+        after[a] = right
+        if right < n:
+            before[right] = a
+            if found := find(parts[a] + parts[right]):
+                heappush(merges, (found[0], a, right, size + len(parts[right])))
+        if left >= 0 and (found := find(parts[left] + parts[a])):
+            heappush(merges, (found[0], left, a, size + len(parts[left])))
+    ids = []
+    for part in parts:
+        if found := find(part):
+            ids.append(found[1])
+        elif part:
+            ids += [pieces.byte_ids[x] for x in part.encode()]
+    return ids
 
 
 class _Words(PartCache):
@@ -162,7 +102,7 @@ class _Words(PartCache):
 
     def __init__(self, pieces: Pieces):
         super().__init__()
-        self.pieces, self.lockstep = pieces, _Lockstep(pieces)
+        self.pieces = pieces
         self.lines_apart = not any("\n" in p for p in pieces.known)
 
     @classmethod
@@ -172,15 +112,7 @@ class _Words(PartCache):
         return cls.now
 
     def look_up(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        short = np.array([self.lockstep.fits(p) for p in parts], bool)
-        ids, size = self.lockstep.segment([p for p, s in zip(parts, short) if s])
-        others, length = in_a_row([_trace(_paths(p, len(p), self.pieces)[1], len(p)) for p, s in zip(parts, short) if not s])
-        sizes = np.zeros(len(parts), np.int64)
-        sizes[short], sizes[~short] = size, length
-        from_short = np.repeat(short, sizes)
-        out = np.zeros(len(from_short), np.uint32)
-        out[from_short], out[~from_short] = ids, others
-        return out, sizes
+        return in_a_row([merge_pieces(p, self.pieces) for p in parts])
 
     def segment(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data = text_bytes(texts)
@@ -193,160 +125,66 @@ class _Words(PartCache):
         return self.encode(cut_texts(texts, cut))
 
 
-class Chunk:
-    """A part of a text, ``size`` characters and what the last piece may reach into."""
-
-    def __init__(self, text: str, size: int, pieces: Pieces):
-        self.text, self.size, self.pieces = text, size, pieces
-        reach = pieces.longest - 1
-        first = text.find(" ", min(reach, size) + 1)
-        while 0 < first < size and text[first - 1] == " ":
-            first = text.find(" ", first + 1)
-        last = text.rfind(" ", 0, size)
-        while last > 0 and text[last - 1] == " ":
-            last -= 1
-        # Between these two places every path goes through the same words.
-        self.first, self.last = (first, last) if 0 < first <= last else (size, size)
-
-    @property
-    def shared(self) -> str:
-        return self.text[self.first : self.last]
-
-    def _ways_in(self, state: int):
-        return _paths(self.text[state : self.first], self.first - state, self.pieces)
-
-    def matrix(self) -> np.ndarray:
-        """Best score from each state at the start to each at the end, less what all
-        paths share."""
-        n = self.pieces.longest
-        out = np.full((n, n), _NEVER, np.int64)
-        if self.first < self.size:
-            ways_out = _paths(self.text[self.last :], self.size - self.last, self.pieces)[0]
-            tail = ways_out[self.size - self.last :][:n]
-            for state in range(min(n, self.first + 1)):
-                out[state, : len(tail)] = self._ways_in(state)[0][-1] + np.array(tail)
-        else:
-            for state in range(min(n, self.size + 1)):
-                tail = _paths(self.text[state:], self.size - state, self.pieces)[0][self.size - state :][:n]
-                out[state, : len(tail)] = tail
-        return np.maximum(out, _NEVER)
-
-    def ids(self, start: int, end: int, between: np.ndarray) -> np.ndarray:
-        """Pieces of the best path between two states; ``between`` are those of the
-        text that all paths share."""
-        if self.first >= self.size:
-            step = _paths(self.text[start:], self.size - start, self.pieces)[1]
-            return np.array(_trace(step, self.size - start + end), np.int32)
-        out = _paths(self.text[self.last :], self.size - self.last, self.pieces)[1]
-        head = _trace(self._ways_in(start)[1], self.first - start)
-        return np.concatenate([head, between, _trace(out, self.size - self.last + end)]).astype(np.int32)
-
-
-def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Max-plus products of two stacks of matrices."""
-    out = np.full_like(a, _NEVER)
-    for k in range(a.shape[-1]):
-        np.maximum(out, a[..., :, k, None] + b[..., k, None, :], out=out)
-    return np.maximum(out, _NEVER)
-
-
-def boundary_states(matrices: np.ndarray) -> np.ndarray:
-    """State at the start of each chunk and after the last one, on the best path."""
-    prefix, width = matrices.copy(), 1
-    while width < len(prefix):
-        prefix[width:] = _product(prefix[:-width], prefix[width:])
-        width *= 2
-    states = np.zeros(len(matrices) + 1, np.int32)
-    for k in range(len(matrices) - 1, 0, -1):
-        states[k] = np.argmax(prefix[k - 1][0] + matrices[k][:, states[k + 1]])
-    return states
+def cut_chunks(text: str, size: int, pieces: Pieces) -> Iterator[str]:
+    """Parts of ``text`` with at least ``size`` characters (but for the last), each up to
+    the next place that no merge reaches over."""
+    start = 0
+    while start < len(text):
+        end = start + size
+        while end < len(text) and text[end - 1 : end + 1] in pieces.joined:
+            end += 1
+        yield text[start:end]
+        start = end
 
 
 def _chunks(shared, size: int):
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        pieces = shared.value
         for row, text in zip(batch.column("row").to_pylist(), batch.column("text")):
-            text = " " + text.as_py()
-            for k, a in enumerate(range(0, len(text), size)):
-                part = text[a : a + size + pieces.longest - 1]
-                length = min(size, len(text) - a)
-                matrix = Chunk(part, length, pieces).matrix().tobytes()
-                yield pa.RecordBatch.from_pylist([{"row": row, "chunk": k, "part": part, "size": length, "matrix": matrix}], _CHUNK)
-
-    return run
-
-
-_CHUNK = pa.schema([("row", pa.int64()), ("chunk", pa.int32()), ("part", pa.string()), ("size", pa.int32()), ("matrix", pa.binary())])
-
-
-def _states(longest: int):
-    def run(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by("chunk")
-        matrices = np.frombuffer(b"".join(table.column("matrix").to_pylist()), np.int64).reshape(-1, longest, longest)
-        states = boundary_states(matrices)
-        return pa.table(
-            {"row": table.column("row"), "chunk": table.column("chunk"), "enter": pa.array(states[:-1]), "leave": pa.array(states[1:])}
-        )
-
-    return run
-
-
-def _traced(shared):
-    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = _Words.of(shared)
-        for row, texts in text_blocks(batch.column("part")):
-            own = batch.slice(row, len(texts))
-            rows = own.select(["part", "size", "enter", "leave"]).to_pylist()
-            chunks = [Chunk(r["part"], r["size"], words.pieces) for r in rows]
-            ids, first = words.segment(pa.array([c.shared for c in chunks], pa.large_string()))
-            found = [c.ids(r["enter"], r["leave"], ids[a:b]) for c, r, a, b in zip(chunks, rows, first[:-1], first[1:])]
+            parts = list(cut_chunks(" " + text.as_py(), size, shared.value))
             yield pa.RecordBatch.from_arrays(
-                [own.column("row"), own.column("chunk"), list_column(pa.array(np.concatenate(found)), [len(x) for x in found])],
-                names=["row", "chunk", "ids"],
+                [pa.array([row] * len(parts), pa.int64()), pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.string())],
+                names=["row", "chunk", "text"],
             )
 
     return run
 
 
-def _whole(shared):
+def _encoded(shared, *others: str):
+    """The columns ``others`` and the ids of ``text``."""
+
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = _Words.of(shared)
         for row, texts in text_blocks(batch.column("text")):
             ids, first = words.segment(texts)
             own = batch.slice(row, len(texts))
             yield pa.RecordBatch.from_arrays(
-                [own.column("doc_id"), own.column("key"), list_column(pa.array(ids.view(np.int32)), np.diff(first))], names=["doc_id", "key", "ids"]
+                [*(own.column(c) for c in others), list_column(pa.array(ids.view(np.int32)), np.diff(first))], names=[*others, "ids"]
             )
 
     return run
 
 
 def encode_subwords(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """Segment ``docs`` (doc_id, text) into pieces of the SentencePiece model in
+    """Segment ``docs`` (doc_id, text) into pieces of the SentencePiece BPE model in
     ``model_file``, which is read on the driver and sent to the tasks.
 
     Returns one row per input row: doc_id, ``key`` (hash of the text) and ``ids``. Texts
     get a space in front, as the model's pieces expect. Characters without a piece are
     spelled in bytes, so that decoding gives back any text.
 
-    Null and empty texts have the pieces of that one space. Repeated rows get equal
-    answers. An empty table gives an empty result; other columns are ignored.
+    Null and empty texts have no pieces. Repeated rows get equal answers. An empty table
+    gives an empty result; other columns are ignored.
     """
     pieces = read_pieces(model_file)
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("key"), text.alias("text"))
-    usual = read.where(F.length("text") < chunk_chars).withColumn("text", F.concat(F.lit(" "), "text"))
-    whole = usual.mapInArrow(per_batch(_whole(shared)), "doc_id long, key long, ids array<int>")
+    usual = read.where(F.length("text") < chunk_chars).withColumn("text", F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise(""))
+    whole = usual.mapInArrow(per_batch(_encoded(shared, "doc_id", "key")), "doc_id long, key long, ids array<int>")
     giant = staged(read.where(F.length("text") >= chunk_chars).withColumn("row", F.monotonically_increasing_id()), "giant")
-    chunks = staged(
-        giant.select("row", "text").mapInArrow(per_batch(_chunks(shared, chunk_chars)), "row long, chunk int, part string, size int, matrix binary"),
-        "chunks",
-    )
-    states = chunks.select("row", "chunk", "matrix").groupBy("row")
-    states = states.applyInArrow(_states(pieces.longest), "row long, chunk int, enter int, leave int")
-    traced = chunks.drop("matrix").join(states, ["row", "chunk"]).mapInArrow(per_batch(_traced(shared)), "row long, chunk int, ids array<int>")
-    joined = traced.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
+    chunks = giant.select("row", "text").mapInArrow(per_batch(_chunks(shared, chunk_chars)), "row long, chunk int, text string")
+    encoded = chunks.repartition("row", "chunk").mapInArrow(per_batch(_encoded(shared, "row", "chunk")), "row long, chunk int, ids array<int>")
+    joined = encoded.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
     long = giant.select("row", "doc_id", "key").join(joined, "row").select("doc_id", "key", F.flatten("parts.ids").alias("ids"))
     return whole.union(long)
 

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from tallyrate.llm.archives import read_archives, write_archives
 from tallyrate.llm.inner_product import largest_products
@@ -130,6 +131,15 @@ def test_subwords_round_trip_in_chunks(docs):
         assert rows(decode_subwords(encoded, model).select("row.doc_id", "text")) == want
 
 
+def test_subwords_are_those_of_the_model(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    plain = ["under der Brücke", "  two  spaces\n\nand   lines ", "漢字かな交じり文 " * 9, "a" * 300, words(9, 80), "reading unhappily, 1234 times"]
+    docs = spark.createDataFrame(list(enumerate(plain)), "doc_id long, text string")
+    want = dict(enumerate(SentencePieceProcessor(model_file=model).encode(plain)))
+    for size in (20_000, 7):
+        assert {r.doc_id: r.ids for r in encode_subwords(docs, model, chunk_chars=size).collect()} == want
+
+
 def test_archives_round_trip(spark, scratch_dir):
     page = "<p>" + "ö\r\n\r\nWARC/1.1\r\n" * 3000
     pages = [(1, "http://a.example/ x", page), (2, None, page), (3, "u", None), (4, "u", "short"), (5, "u", "short")]
