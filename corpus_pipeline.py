@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrate.llm.near_copies import near_copy_groups
+from tallyrate.llm.near_copies import without_near_copies
 from tallyrate.llm.packing import pack_documents
 from tallyrate.llm.personal_data import without_personal_data
 from tallyrate.llm.quality import quality_verdicts
@@ -37,7 +37,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return without(docs, near_copy_groups(docs).where("not kept"))
+    return without_near_copies(docs)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tallyrate.tables import read_table
 
 from .components import components
-from .stage import list_column, per_batch, roughly_in, staged, text_with_key
+from .stage import list_column, per_batch, roughly_in, row_key, staged, text_with_key, without
 from .words import LOWER_ASCII, gram_hashes, gram_rows, mix, word_blocks
 
 SHINGLE_WORDS = 5
@@ -220,8 +220,9 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     linked if their sets of ``shingle_words``-word shingles, in ASCII lower case,
     share ``percent`` % of what either holds.
 
-    Returns one row per input row: doc_id, ``key`` (hash of doc_id and text),
-    n_shingles, component_id (smallest doc_id of its group) and kept (it is the one).
+    Returns one row per input row: doc_id, ``key`` (hash of doc_id and text), ``group``
+    (a number that its members share), n_shingles, component_id (smallest doc_id of its
+    group) and kept (it is the one).
 
     Shorter texts are one shingle. Null texts and texts without words are linked with
     nothing and kept. Repeated rows get the same answer. Rows without doc_id take part
@@ -272,15 +273,30 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
 
     groups = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    answers = groups.join(named, "root").select("node", "component_id")
+    answers = groups.join(named, "root").select("node", F.col("root").alias("group"), "component_id")
     return (
         base.select("doc_id", "key", "n_shingles", "node")
         .join(answers, "node")
-        .select("doc_id", "key", "n_shingles", "component_id")
+        .select("doc_id", "key", "group", "n_shingles", "component_id")
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
     )
 
 
 def run_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Near-copy groups of the folder's ``documents`` on 4-word shingles."""
-    return near_copy_groups(read_table(spark, folder, "documents"), shingle_words=4).drop("key")
+    return near_copy_groups(read_table(spark, folder, "documents"), shingle_words=4).drop("key", "group")
+def without_near_copies(docs: DataFrame, **parameters) -> DataFrame:
+    """Exactly one row of ``docs`` (doc_id, text) from each group of near copies: one with
+    the smallest doc_id, or any if none has one. Of repeated rows one stays.
+
+    For parameters and odd input see :func:`near_copy_groups`."""
+    groups = staged(near_copy_groups(docs, **parameters).select("group", "doc_id", "key"), "near-copies")
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
+    chosen = groups.groupBy("group").agg(F.min(order).alias("first")).select("first.key")
+    kept = without(docs, groups.join(chosen, "key", "left_anti").select("key").distinct())
+    repeated = groups.groupBy("key").count().where("count > 1").select("key")
+    rows = kept.select(F.struct("*").alias("row"), row_key())
+    once = rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return rows.join(repeated, "key", "left_anti").union(once).select("row.*")
+
+

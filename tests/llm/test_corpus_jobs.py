@@ -14,7 +14,7 @@ from tallyrate.llm.archives import read_archives, write_archives
 from tallyrate.llm.inner_product import largest_products
 from tallyrate.llm.languages import identify_languages, learn_languages
 from tallyrate.llm.licenses import license_notices
-from tallyrate.llm.near_copies import near_copy_groups
+from tallyrate.llm.near_copies import near_copy_groups, without_near_copies
 from tallyrate.llm.packing import pack, pack_documents
 from tallyrate.llm.personal_data import personal_data, without_personal_data
 from tallyrate.llm.quality import quality_verdicts
@@ -71,6 +71,15 @@ def test_near_copies_equal_brute_force(docs):
     assert {i for i, _, _, kept in found if kept} == {None, 1, 5, 6, 7, 8, 9, 10, 12, 13, 14, 15}
 
 
+def test_one_row_of_each_group_stays(spark):
+    base = words(20, 120)
+    edited = base.replace(base.split()[50], "changed", 1)
+    repeated = [(1, base, "a"), (1, base, "a"), (1, edited, "b"), (2, base, "a"), (None, words(21, 50), "a"), (None, words(21, 50), "a"), (3, words(22, 50), "a")]
+    kept = without_near_copies(spark.createDataFrame(repeated, "doc_id long, text string, source string"))
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "None"]
+    assert remove_repeated_text(kept).where("n_removed > 0").count() == 0
+
+
 def test_large_families_are_joined_across_blocks(spark, monkeypatch):
     monkeypatch.setattr("tallyrate.llm.near_copies.BLOCK_DOCS", 16)
     base = words(8, 200).split()
