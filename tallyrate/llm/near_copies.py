@@ -8,7 +8,8 @@
 2. Groups of bins make band keys. Documents that share one are candidates. They are
    tied to the first document with that key, not to each other, so a key that many
    documents share yields as many rows as documents. Ties whose fingerprints show
-   little similarity are dropped.
+   little similarity are dropped; the documents that lose theirs are tied to the first
+   among themselves, and so on until none is left.
 3. Candidates connected by ties form a family. A family's texts meet in a task, where
    links are confirmed on the full sets. Large families are dealt out in blocks.
 
@@ -38,6 +39,8 @@ BINS = BANDS * BAND_BINS
 # Bits of 128 that may differ between the fingerprints of tied candidates: at 80 %
 # similarity 12 are expected, and over 34 once in a billion.
 MAX_BITS = 34
+# Documents left with one key that a task ties on its own.
+TASK_ROWS = 10_000
 # Texts of one family that a task compares with each other.
 BLOCK_DOCS = 400
 # Texts that every block of a large family is compared with first.
@@ -124,6 +127,53 @@ def _sketches(size: int):
     return run
 
 
+def _tie_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come sorted by (band, node); see :func:`_ties`."""
+
+    def tie(band, node, bits1, bits2) -> Iterator[pa.RecordBatch]:
+        while len(band):
+            new = np.concatenate([[True], band[1:] != band[:-1]])
+            first = np.flatnonzero(new)[np.cumsum(new) - 1]
+            differ = np.bitwise_count((bits1 ^ bits1[first]).view(np.uint64)).astype(np.int64)
+            differ += np.bitwise_count((bits2 ^ bits2[first]).view(np.uint64))
+            near = differ <= MAX_BITS
+            tied = near & (node != node[first])
+            yield pa.RecordBatch.from_arrays([pa.array(node[tied]), pa.array(node[first[tied]])], names=["node", "root"])
+            band, node, bits1, bits2 = (x[~near] for x in (band, node, bits1, bits2))
+
+    held = [np.zeros(0, np.int64)] * 4
+    for batch in batches:
+        held = [np.concatenate([x, batch.column(c).to_numpy()]) for x, c in zip(held, ("band", "node", "bits1", "bits2"))]
+        # The last band may go on in the next batch.
+        whole = np.searchsorted(held[0], held[0][-1]) if len(held[0]) else 0
+        yield from tie(*(x[:whole] for x in held))
+        held = [x[whole:] for x in held]
+    yield from tie(*held)
+
+
+def _ties(members: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Tie the ``members`` (band, node, bits1, bits2) of each band to its first node, as
+    ``firsts`` (band, node) names it, if their fingerprints are similar. What isn't
+    similar is tied to the first of what is left, until nothing is: (node, root)."""
+    columns = ["band", "node", "bits1", "bits2"]
+    differ = F.expr("bit_count(bits1 ^ first.bits1) + bit_count(bits2 ^ first.bits2)")
+    ties = None
+    while True:
+        first = members.join(firsts, ["band", "node"]).select("band", F.struct(*columns[1:]).alias("first"))
+        pairs = members.join(first.dropDuplicates(["band"]), "band").withColumn("near", differ <= MAX_BITS)
+        pairs = staged(pairs.where("node != first.node").select(*columns, F.col("first.node").alias("root"), "near"), "ties")
+        found = pairs.where("near").select("node", "root")
+        ties = ties.union(found) if ties else found
+        left = pairs.where("not near").select(columns)
+        sizes = left.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+        large = staged(sizes.where(F.col("n") > TASK_ROWS).select("band", "node"), "large-bands")
+        small = left.join(large.select("band"), "band", "left_anti").repartition("band").sortWithinPartitions("band", "node")
+        ties = ties.union(small.mapInArrow(_tie_rest, "node long, root long"))
+        if large.isEmpty():
+            return ties
+        members, firsts = left.join(large.select("band"), "band", "left_semi"), large
+
+
 def _groups(nodes, values, count, old, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Connect what similarity connects among some sets: each set that isn't the
     smallest node of its group, with that node. Sets marked ``old`` are compared with
@@ -240,10 +290,7 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     shared = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     shared = staged(shared.select("band", F.col("low").alias("node")), "bands")
     members = roughly_in(members, shared, "band")
-    firsts = members.join(shared, ["band", "node"]).select("band", F.struct("node", "bits1", "bits2").alias("first"))
-    differ = F.expr("bit_count(bits1 ^ first.bits1) + bit_count(bits2 ^ first.bits2)")
-    ties = members.join(firsts.dropDuplicates(["band"]), "band").where((F.col("node") != F.col("first.node")) & (differ <= MAX_BITS))
-    stars = components(ties.select("node", F.col("first.node").alias("root")))
+    stars = components(_ties(members, shared))
     families = stars.select("node", F.col("root").alias("family")).union(stars.select("root", "root").distinct())
 
     # Of documents with equal sets, one is compared and the smallest doc_id counts.
@@ -282,9 +329,6 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     )
 
 
-def run_near_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Near-copy groups of the folder's ``documents`` on 4-word shingles."""
-    return near_copy_groups(read_table(spark, folder, "documents"), shingle_words=4).drop("key", "group")
 def without_near_copies(docs: DataFrame, **parameters) -> DataFrame:
     """Exactly one row of ``docs`` (doc_id, text) from each group of near copies: one with
     the smallest doc_id, or any if none has one. Of repeated rows one stays.
@@ -300,3 +344,6 @@ def without_near_copies(docs: DataFrame, **parameters) -> DataFrame:
     return rows.join(repeated, "key", "left_anti").union(once).select("row.*")
 
 
+def run_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-copy groups of the folder's ``documents`` on 4-word shingles."""
+    return near_copy_groups(read_table(spark, folder, "documents"), shingle_words=4).drop("key", "group")

@@ -14,7 +14,7 @@ from tallyrate.llm.archives import read_archives, write_archives
 from tallyrate.llm.inner_product import largest_products
 from tallyrate.llm.languages import identify_languages, learn_languages
 from tallyrate.llm.licenses import license_notices
-from tallyrate.llm.near_copies import near_copy_groups, without_near_copies
+from tallyrate.llm.near_copies import MAX_BITS, _ties, near_copy_groups, without_near_copies
 from tallyrate.llm.packing import pack, pack_documents
 from tallyrate.llm.personal_data import personal_data, without_personal_data
 from tallyrate.llm.quality import quality_verdicts
@@ -80,6 +80,16 @@ def test_one_row_of_each_group_stays(spark):
     assert remove_repeated_text(kept).where("n_removed > 0").count() == 0
 
 
+@pytest.mark.parametrize("task_rows", [0, 100])
+def test_dropped_ties_are_made_among_the_rest(spark, monkeypatch, task_rows):
+    monkeypatch.setattr("tallyrate.llm.near_copies.TASK_ROWS", task_rows)
+    low = (1 << MAX_BITS + 1) - 1
+    members = [(7, 1, 0, 0), (7, 2, low, 0), (7, 3, low, 1), (7, 4, 0, 1), (7, 5, -1, -1), (7, 6, -1, -2), (8, 1, 0, 0), (8, 9, 0, 3)]
+    members = spark.createDataFrame(members, "band long, node long, bits1 long, bits2 long")
+    firsts = spark.createDataFrame([(7, 1), (8, 1)], "band long, node long")
+    assert rows(_ties(members, firsts)) == [(3, 2), (4, 1), (6, 5), (9, 1)]
+
+
 def test_large_families_are_joined_across_blocks(spark, monkeypatch):
     monkeypatch.setattr("tallyrate.llm.near_copies.BLOCK_DOCS", 16)
     base = words(8, 200).split()
