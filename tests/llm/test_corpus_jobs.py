@@ -129,6 +129,15 @@ def test_personal_data(spark):
     assert all("<term> <email>" in masked[10 + i] for i in range(8)) and masked[2] is None
 
 
+def test_names_with_capitals_outside_ascii(spark):
+    # Names and addresses are made up.
+    names = ["Émilienne", "Ждановская", "ΘΕΟΔΟΣ"]
+    named = [(10 * k + i, f"{words(10 * k + i, 12)} {name} n{k}@ex.org {words(500 + 10 * k + i, 12)}") for k, name in enumerate(names) for i in range(8)]
+    plain = [(100 + i, words(200 + i, 20)) for i in range(40)]
+    masked = without_personal_data(spark.createDataFrame(named + plain, "doc_id long, text string")).where("row.doc_id < 100").collect()
+    assert len(masked) == 24 and all("<term> <email>" in r.text for r in masked)
+
+
 def test_packing(docs):
     lengths = random.Random(1).choices(range(1, 100), k=500)
     bins = pack(lengths, 100)
