@@ -46,8 +46,8 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by its kind."""
-    return _with_text(docs, without_personal_data(docs))
+    """Replace personal data by its kind. Copies are gone by now."""
+    return _with_text(docs, without_personal_data(docs, has_copies=False))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

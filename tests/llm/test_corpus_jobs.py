@@ -129,6 +129,19 @@ def test_personal_data(spark):
     assert all("<term> <email>" in masked[10 + i] for i in range(8)) and masked[2] is None
 
 
+def test_names_on_copied_pages(spark):
+    # Names and addresses are made up.
+    signed = [f"{words(i, 40)} Quillfeather jo.q@ex.org {words(50 + i, 40)}" for i in range(10)]
+    footed = [f"{words(70 + i, 40)} kind regards from Harrowgate h@ex.org sent from my desk" for i in range(5)]
+    once = f"{words(90, 60)} Winterbourne w@ex.org {words(91, 60)}"
+    edited = [once.replace(once.split()[i], f"new{i}", 1) for i in range(50)]
+    texts = [*signed, *footed, *signed[:1] * 100, *edited, *(words(300 + i, 40) for i in range(40))]
+    masked = without_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    masked = {r.row.doc_id: r.text for r in masked}
+    assert all("<term> <email>" in masked[i] for i in range(115))
+    assert all("Winterbourne <email>" in masked[i] for i in range(115, 165))
+
+
 def test_names_with_capitals_outside_ascii(spark):
     # Names and addresses are made up.
     names = ["Émilienne", "Ждановская", "ΘΕΟΔΟΣ"]
