@@ -15,11 +15,10 @@ and that one task does all the work. :func:`rate_summary` instead
    from those buckets only. For an even count the median is ``(a + b) / 2``,
    the interpolating median.
 
-Moments come from the same buckets: a bucket's sum is accumulated in ascending
-value order and the group's sum adds bucket sums in ascending bucket order, so
-the mean does not depend on shuffle arrival order; the variance combines
-per-bucket centred sums of squares with the exact parallel formula
-(Chan et al.), which stays numerically stable.
+Means and deviations come from exact sums. Rates are amounts of money, so each one
+is taken as the decimal number it was written as, and sums of decimals don't depend
+on the order of rows. Only groups with values too large or too finely divided for the
+decimal types are summed as doubles, relative to each bucket's lower bound.
 """
 
 from __future__ import annotations
@@ -33,6 +32,13 @@ from pyspark.sql import functions as F
 # Bucket bounds: values beyond +-1e15 share the outermost buckets.
 _CLAMP = 1.0e15
 
+# Decimal types whose products keep all digits. A value times its count (up to ten
+# digits) fits 38 digits, and so does the square of an amount times its count.
+_VALUE = "decimal(27,18)"
+_AMOUNT = "decimal(11,4)"
+_COUNT = "decimal(10,0)"
+_ROWS = "decimal(12,0)"
+
 
 def value_bucket(v: Column) -> Column:
     """Exact, monotone bucket of a value: its floor, clamped to +-1e15."""
@@ -43,6 +49,21 @@ def _holds(first_rank: Column, last_rank: Column, rank: Column) -> Column:
     return (first_rank <= rank) & (last_rank >= rank)
 
 
+def _exact_deviation(n: Column, total: Column, squares: Column) -> Column:
+    """Sample standard deviation from the exact sums of amounts and of their squares.
+
+    Both are first taken relative to the mean rounded down to an amount, which keeps the
+    numbers short. The variance has twelve decimals; the root is drawn in hundredths, so
+    that half cents come out exact."""
+    n = n.cast(_ROWS)
+    near = (F.floor(total / n * 10000) / F.lit(10000)).cast(_AMOUNT)
+    rest = (total - near * n).cast("decimal(16,4)")
+    around = squares.cast("decimal(35,8)") - (near * near).cast("decimal(22,8)") * n - (rest * near).cast("decimal(28,8)") * F.lit(2)
+    centred = around.cast("decimal(33,8)") - (rest * rest / n).cast("decimal(20,12)")
+    variance = (centred / (n - 1)).cast("decimal(30,12)")
+    return F.sqrt((variance * F.lit(10000)).cast("double")) / 100
+
+
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on key columns with null-safe equality (a null key is a group of
     its own, as in ``groupBy``), keeping the left side's key columns."""
@@ -92,49 +113,36 @@ def rate_summary(
         hist = base.groupBy(*gkeys, "__b", value).agg(F.count(F.lit(1)).alias("__c"))
     hist = hist.withColumnRenamed(value, "__v")
 
-    # Within (group, bucket): running count and ascending running sum.
+    # Within (group, bucket): running count in ascending order.
     in_bucket = Window.partitionBy(*gkeys, "__b").orderBy("__v")
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = hist.select(
-        *gkeys,
-        "__b",
-        v,
-        c,
-        F.sum(c).over(running).alias("__bcum"),
-        F.sum(v * c).over(running).alias("__brun"),
-    )
-    rows = rows.withColumn("__bsum", F.last("__brun").over(whole_bucket)).withColumn(
-        "__bn", F.last("__bcum").over(whole_bucket)
-    )
-    rows = rows.withColumn("__bmean", F.col("__bsum") / F.col("__bn"))
+    rows = hist.select(*gkeys, "__b", v, c, F.sum(c).over(running).alias("__bcum"))
+    exact, amount = v.try_cast(_VALUE), v.try_cast(_AMOUNT)
+    amount = F.when(amount.cast("double") == v, amount)
+    above = v - F.col("__b")
     buckets = rows.groupBy(*gkeys, "__b").agg(
-        F.first("__bn").alias("__bn"),
-        F.first("__bsum").alias("__bsum"),
-        F.first("__bmean").alias("__bmean"),
+        F.sum(c).alias("__bn"),
         F.min("__v").alias("__bmin"),
         F.max("__v").alias("__bmax"),
-        F.sum(c * F.pow(v - F.col("__bmean"), 2)).alias("__bm2"),
+        F.sum(exact * c.cast(_COUNT)).alias("__bsum"),
+        F.sum((amount * amount).cast("decimal(22,8)") * c.cast(_COUNT)).alias("__bsquares"),
+        F.every(exact.isNotNull()).alias("__bexact"),
+        F.every(amount.isNotNull()).alias("__bamounts"),
+        F.sum(above * c).alias("__babove"),
+        F.sum(above * above * c).alias("__babove2"),
     )
 
-    # Across a group's buckets (few rows per group): positions and moments.
+    # Across a group's buckets (few rows per group): positions.
     by_bucket = Window.partitionBy(*gkeys).orderBy("__b")
     b_running = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     b_whole = by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    loose_sum = F.sum(F.col("__b") * F.col("__bn").cast("double") + F.col("__babove"))
     g = buckets.select(
-        *gkeys,
-        "__b",
-        "__bn",
-        "__bmean",
-        "__bm2",
+        "*",
         F.sum("__bn").over(b_running).alias("__gcum"),
-        F.sum("__bsum").over(b_running).alias("__grun"),
         F.sum("__bn").over(b_whole).alias("__n"),
-        F.first("__bmin").over(b_whole).alias("__min"),
-        F.last("__bmax").over(b_whole).alias("__max"),
+        loose_sum.over(b_whole).alias("__loose"),
     )
-    g = g.withColumn("__sum", F.last("__grun").over(b_whole))
-    g = g.withColumn("__mean", F.col("__sum") / F.col("__n"))
     n = F.col("__n")
     first_rank = F.col("__gcum") - F.col("__bn") + 1
     middle = _holds(first_rank, F.col("__gcum"), F.floor((n - 1) / 2) + 1) | _holds(
@@ -142,13 +150,26 @@ def rate_summary(
     )
     g = g.withColumn("__middle", middle)
 
+    from_mean = F.col("__b") - F.col("__loose") / n
     groups = g.groupBy(*gkeys).agg(
         F.first("__n").alias("n"),
-        F.first("__min").alias("min"),
-        F.first("__max").alias("max"),
-        F.first("__mean").alias("mean"),
-        F.sum(F.col("__bm2") + F.col("__bn") * F.pow(F.col("__bmean") - F.col("__mean"), 2)).alias("__m2"),
+        F.min("__bmin").alias("min"),
+        F.max("__bmax").alias("max"),
+        F.sum("__bsum").alias("__sum"),
+        F.sum("__bsquares").alias("__squares"),
+        F.every("__bexact").alias("__exact"),
+        F.every("__bamounts").alias("__amounts"),
+        F.first("__loose").alias("__loose"),
+        F.sum(
+            F.col("__babove2") + 2 * F.col("__babove") * from_mean + F.col("__bn") * from_mean * from_mean
+        ).alias("__m2"),
     )
+    n = F.col("n")
+    mean = F.when(F.col("__exact"), (F.col("__sum") / n.cast(_ROWS)).cast("double")).otherwise(F.col("__loose") / n)
+    loose = F.sqrt(F.greatest(F.col("__m2"), F.lit(0.0)) / (n - 1))
+    total = F.col("__sum").try_cast("decimal(24,4)")
+    stddev = F.when(F.col("__amounts"), _exact_deviation(n, total, F.col("__squares"))).otherwise(loose)
+    groups = groups.select(*gkeys, "n", "min", "max", mean.alias("mean"), F.when(n > 1, stddev).alias("stddev"))
 
     # Median values, read from the one or two buckets holding the middle ranks.
     targets = g.where("__middle").select(
@@ -175,14 +196,13 @@ def rate_summary(
         parts = [groups, medians, *([distinct] if distinct_of else [])]
         parts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
         out = parts.groupBy("__all").agg(*[F.max(name).alias(name) for name in parts.columns if name != "__all"])
-    stddev = F.when(F.col("n") > 1, F.sqrt(F.greatest(F.col("__m2"), F.lit(0.0)) / (F.col("n") - 1)))
     cols = [
         F.col("n").alias(f"{prefix}n"),
         F.col("min").alias(f"{prefix}min"),
         F.col("max").alias(f"{prefix}max"),
         F.col("median").alias(f"{prefix}median"),
         F.col("mean").alias(f"{prefix}mean"),
-        stddev.alias(f"{prefix}stddev"),
+        F.col("stddev").alias(f"{prefix}stddev"),
     ]
     if distinct_of:
         cols.append(F.coalesce(F.col("__distinct"), F.lit(0)).alias(f"{prefix}distinct"))

@@ -1,6 +1,6 @@
 -- Per (code type, code, hospital) statistics of current rows with rank within the code.
 WITH s AS (SELECT billing_code_type, billing_code, reporting_entity_name, count(*) AS rate_count,
                   CAST(round(CAST(printf('%.20f', min(negotiated_rate)) AS DECIMAL(38,20)), 2) AS DOUBLE) AS min_rate, CAST(round(CAST(printf('%.20f', median(negotiated_rate)) AS DECIMAL(38,20)), 2) AS DOUBLE) AS median_rate,
-                  CAST(round(CAST(printf('%.20f', max(negotiated_rate)) AS DECIMAL(38,20)), 2) AS DOUBLE) AS max_rate, CAST(round(CAST(printf('%.20f', ((struct_extract(list_reduce(list_transform(map_entries(histogram(negotiated_rate)), lambda e: {'b': floor(least(greatest(e.key, -1e15), 1e15))::DOUBLE, 's': e.key * e.value}), lambda acc, e: CASE WHEN acc.b = e.b THEN {'t': acc.t, 'b': acc.b, 's': acc.s + e.s} ELSE {'t': acc.t + acc.s, 'b': e.b, 's': e.s} END, {'t': 0.0::DOUBLE, 'b': NULL::DOUBLE, 's': 0.0::DOUBLE}), 't') + struct_extract(list_reduce(list_transform(map_entries(histogram(negotiated_rate)), lambda e: {'b': floor(least(greatest(e.key, -1e15), 1e15))::DOUBLE, 's': e.key * e.value}), lambda acc, e: CASE WHEN acc.b = e.b THEN {'t': acc.t, 'b': acc.b, 's': acc.s + e.s} ELSE {'t': acc.t + acc.s, 'b': e.b, 's': e.s} END, {'t': 0.0::DOUBLE, 'b': NULL::DOUBLE, 's': 0.0::DOUBLE}), 's')) / count(negotiated_rate))) AS DECIMAL(38,20)), 2) AS DOUBLE) AS avg_rate
+                  CAST(round(CAST(printf('%.20f', max(negotiated_rate)) AS DECIMAL(38,20)), 2) AS DOUBLE) AS max_rate, CAST(round(CAST(printf('%.20f', (sum(CAST(round(negotiated_rate * 100) AS HUGEINT))::DOUBLE / (count(*) * 100))) AS DECIMAL(38,20)), 2) AS DOUBLE) AS avg_rate
            FROM price_facts WHERE is_current GROUP BY 1, 2, 3)
 SELECT *, CAST(rank() OVER (PARTITION BY billing_code_type, billing_code ORDER BY median_rate) AS INTEGER) AS code_rank FROM s

@@ -1,8 +1,8 @@
 -- Ridgeway Health hospitals against the whole CPT 20602 market.
 WITH r AS (SELECT * FROM price_facts WHERE is_current AND billing_code = '20602' AND billing_code_type = 'CPT' AND negotiated_type = 'negotiated'),
-m AS (SELECT median(negotiated_rate) AS mm, ((struct_extract(list_reduce(list_transform(map_entries(histogram(negotiated_rate)), lambda e: {'b': floor(least(greatest(e.key, -1e15), 1e15))::DOUBLE, 's': e.key * e.value}), lambda acc, e: CASE WHEN acc.b = e.b THEN {'t': acc.t, 'b': acc.b, 's': acc.s + e.s} ELSE {'t': acc.t + acc.s, 'b': e.b, 's': e.s} END, {'t': 0.0::DOUBLE, 'b': NULL::DOUBLE, 's': 0.0::DOUBLE}), 't') + struct_extract(list_reduce(list_transform(map_entries(histogram(negotiated_rate)), lambda e: {'b': floor(least(greatest(e.key, -1e15), 1e15))::DOUBLE, 's': e.key * e.value}), lambda acc, e: CASE WHEN acc.b = e.b THEN {'t': acc.t, 'b': acc.b, 's': acc.s + e.s} ELSE {'t': acc.t + acc.s, 'b': e.b, 's': e.s} END, {'t': 0.0::DOUBLE, 'b': NULL::DOUBLE, 's': 0.0::DOUBLE}), 's')) / count(negotiated_rate)) AS ma, min(negotiated_rate) AS mn,
+m AS (SELECT median(negotiated_rate) AS mm, (sum(CAST(round(negotiated_rate * 100) AS HUGEINT))::DOUBLE / (count(*) * 100)) AS ma, min(negotiated_rate) AS mn,
              max(negotiated_rate) AS mx, stddev_samp(negotiated_rate) AS sd FROM r),
-h AS (SELECT reporting_entity_name, CAST(round(CAST(printf('%.20f', median(negotiated_rate)) AS DECIMAL(38,20)), 2) AS DOUBLE) AS h, CAST(round(CAST(printf('%.20f', ((struct_extract(list_reduce(list_transform(map_entries(histogram(negotiated_rate)), lambda e: {'b': floor(least(greatest(e.key, -1e15), 1e15))::DOUBLE, 's': e.key * e.value}), lambda acc, e: CASE WHEN acc.b = e.b THEN {'t': acc.t, 'b': acc.b, 's': acc.s + e.s} ELSE {'t': acc.t + acc.s, 'b': e.b, 's': e.s} END, {'t': 0.0::DOUBLE, 'b': NULL::DOUBLE, 's': 0.0::DOUBLE}), 't') + struct_extract(list_reduce(list_transform(map_entries(histogram(negotiated_rate)), lambda e: {'b': floor(least(greatest(e.key, -1e15), 1e15))::DOUBLE, 's': e.key * e.value}), lambda acc, e: CASE WHEN acc.b = e.b THEN {'t': acc.t, 'b': acc.b, 's': acc.s + e.s} ELSE {'t': acc.t + acc.s, 'b': e.b, 's': e.s} END, {'t': 0.0::DOUBLE, 'b': NULL::DOUBLE, 's': 0.0::DOUBLE}), 's')) / count(negotiated_rate))) AS DECIMAL(38,20)), 2) AS DOUBLE) AS ha,
+h AS (SELECT reporting_entity_name, CAST(round(CAST(printf('%.20f', median(negotiated_rate)) AS DECIMAL(38,20)), 2) AS DOUBLE) AS h, CAST(round(CAST(printf('%.20f', (sum(CAST(round(negotiated_rate * 100) AS HUGEINT))::DOUBLE / (count(*) * 100))) AS DECIMAL(38,20)), 2) AS DOUBLE) AS ha,
              count(*) AS rate_count FROM r GROUP BY 1)
 SELECT reporting_entity_name, h AS hospital_median_rate, ha AS hospital_avg_rate, rate_count,
        CAST(round(CAST(printf('%.20f', mm) AS DECIMAL(38,20)), 2) AS DOUBLE) AS market_median_rate, CAST(round(CAST(printf('%.20f', ma) AS DECIMAL(38,20)), 2) AS DOUBLE) AS market_avg_rate,

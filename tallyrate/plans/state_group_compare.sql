@@ -1,6 +1,6 @@
 -- CPT 20602 in Virginia against Maryland and DC.
 WITH r AS (SELECT CASE WHEN state_code IN ('VA') THEN 'VA' WHEN state_code IN ('MD', 'DC') THEN 'MD/DC' END AS state_group, *
            FROM price_facts WHERE is_current AND billing_code = '20602' AND billing_code_type = 'CPT')
-SELECT state_group, CAST(round(CAST(printf('%.20f', median(negotiated_rate)) AS DECIMAL(38,20)), 2) AS DOUBLE) AS median_rate, CAST(round(CAST(printf('%.20f', ((struct_extract(list_reduce(list_transform(map_entries(histogram(negotiated_rate)), lambda e: {'b': floor(least(greatest(e.key, -1e15), 1e15))::DOUBLE, 's': e.key * e.value}), lambda acc, e: CASE WHEN acc.b = e.b THEN {'t': acc.t, 'b': acc.b, 's': acc.s + e.s} ELSE {'t': acc.t + acc.s, 'b': e.b, 's': e.s} END, {'t': 0.0::DOUBLE, 'b': NULL::DOUBLE, 's': 0.0::DOUBLE}), 't') + struct_extract(list_reduce(list_transform(map_entries(histogram(negotiated_rate)), lambda e: {'b': floor(least(greatest(e.key, -1e15), 1e15))::DOUBLE, 's': e.key * e.value}), lambda acc, e: CASE WHEN acc.b = e.b THEN {'t': acc.t, 'b': acc.b, 's': acc.s + e.s} ELSE {'t': acc.t + acc.s, 'b': e.b, 's': e.s} END, {'t': 0.0::DOUBLE, 'b': NULL::DOUBLE, 's': 0.0::DOUBLE}), 's')) / count(negotiated_rate))) AS DECIMAL(38,20)), 2) AS DOUBLE) AS avg_rate,
+SELECT state_group, CAST(round(CAST(printf('%.20f', median(negotiated_rate)) AS DECIMAL(38,20)), 2) AS DOUBLE) AS median_rate, CAST(round(CAST(printf('%.20f', (sum(CAST(round(negotiated_rate * 100) AS HUGEINT))::DOUBLE / (count(*) * 100))) AS DECIMAL(38,20)), 2) AS DOUBLE) AS avg_rate,
        count(*) AS rate_count, count(DISTINCT reporting_entity_name) AS hospital_count
 FROM r WHERE state_group IS NOT NULL GROUP BY state_group

@@ -7,6 +7,8 @@ from __future__ import annotations
 import math
 import random
 import statistics
+from decimal import Decimal, localcontext
+from fractions import Fraction
 
 from tallyrate.operators import rate_summary
 
@@ -24,20 +26,9 @@ def _rows():
     return rows
 
 
-def _ordered_mean(values):
-    """Value x count added in ascending value order within floor-buckets
-    (clamped at +-1e15), bucket sums added in ascending bucket order."""
-    counts = {}
-    for v in values:
-        counts[v] = counts.get(v, 0) + 1
-    buckets = {}
-    for v in sorted(counts):
-        b = math.floor(min(max(v, -1e15), 1e15))
-        buckets[b] = v * counts[v] if b not in buckets else buckets[b] + v * counts[v]
-    total = None
-    for b in sorted(buckets):
-        total = buckets[b] if total is None else total + buckets[b]
-    return total / len(values)
+def _mean(values):
+    """The double nearest to the true mean of the numbers as written."""
+    return float(sum(Fraction(repr(v)) for v in values) / len(values))
 
 
 def test_rate_summary_matches_brute_force(spark):
@@ -54,7 +45,10 @@ def test_rate_summary_matches_brute_force(spark):
         n = len(s)
         assert r.n == n and r.min == s[0] and r.max == s[-1]
         assert r.median == (s[(n - 1) // 2] + s[n // 2]) / 2
-        assert r.mean == _ordered_mean(values)
+        if max(map(abs, values)) < 1e9:
+            assert r.mean == _mean(values)
+        else:
+            assert math.isclose(r.mean, _mean(values), abs_tol=1.0)
         if n > 1:
             assert math.isclose(r.stddev, statistics.stdev(s), rel_tol=1e-9, abs_tol=1e-9)
         else:
@@ -70,3 +64,26 @@ def test_global_summary_and_distinct(spark):
     assert whole.distinct == 7
     empty = rate_summary(df.where("v > 1e20"), [], "v")
     assert empty.count() == 0
+
+
+def _cents(x: Fraction) -> int:
+    """Halves away from zero, judged on the nearest double."""
+    return math.floor(Fraction(float(x)) * 100 + Fraction(1, 2))
+
+
+def test_moments_are_exact(spark):
+    rng = random.Random(5)
+    # Made-up amounts; means and deviations of many groups lie on half cents.
+    groups = {k: [round(rng.choice([3.01, 812.4, 9_999_990.0]) + rng.randrange(4) / 100, 2) for _ in range(rng.choice([2, 4, 8, 9, 40]))] for k in range(400)}
+    groups[400] = [0.01] * 7 + [0.0, 0.02]
+    groups[401] = [1234.5678] * 3 + [0.123456789]
+    df = spark.createDataFrame([(k, v) for k, g in groups.items() for v in g], "k long, v double")
+    for r in rate_summary(df, ["k"], "v").collect():
+        values = [Fraction(repr(v)) for v in groups[r.k]]
+        mean = sum(values) / len(values)
+        assert r.mean == float(mean)
+        with localcontext(prec=60):
+            variance = sum((v - mean) ** 2 for v in values) / (len(values) - 1)
+            deviation = Fraction((Decimal(variance.numerator) / variance.denominator).sqrt())
+        assert math.isclose(r.stddev, deviation, rel_tol=1e-13, abs_tol=1e-9)
+        assert _cents(Fraction(r.stddev)) == _cents(deviation)
