@@ -322,7 +322,7 @@ def payer_plan_discovery(charge_files: DataFrame) -> DataFrame:
     )
 
 
-_FILE_COLUMNS = ("reporting_entity_name", "last_updated_on", "schema_version", "state_code", "ein")
+FILE_COLUMNS = ("reporting_entity_name", "last_updated_on", "schema_version", "state_code", "ein")
 
 
 def with_file_columns(files: DataFrame, registry: DataFrame) -> DataFrame:
@@ -351,7 +351,7 @@ def with_file_columns(files: DataFrame, registry: DataFrame) -> DataFrame:
 
 # -- line level ---------------------------------------------------------------
 
-_LAYOUT_COLS = (
+LAYOUT_COLUMNS = (
     "format",
     "pairs",
     "p_description",
@@ -372,7 +372,7 @@ def csv_data_lines(
     fields. Columns: file_id, the layout columns, ``carry`` columns,
     line_no, fields. Files of other formats yield no lines; the file is split
     into lines inside the generator, exactly once."""
-    keep = [c for c in (*_LAYOUT_COLS, *carry) if c != "file_id"]
+    keep = [c for c in (*LAYOUT_COLUMNS, *carry) if c != "file_id"]
     lines = F.when(F.col("format").isin(*formats), split_lines(F.col("text")))
     exploded = layouts.select("file_id", *keep, F.posexplode(lines).alias("idx", "line"))
     return exploded.where(F.col("idx") >= 3).select(
@@ -425,7 +425,14 @@ CSV_OUTPUT = (
 
 
 def csv_price_rows(layouts: DataFrame, registry: DataFrame, formats: Sequence[str] = CSV_PRICED) -> DataFrame:
-    """Price rows of wide and tall CSV files in one pass.
+    """Price rows of wide and tall CSV files in one pass."""
+    files = with_file_columns(layouts, registry)
+    return line_price_rows(csv_data_lines(files, formats, FILE_COLUMNS))
+
+
+def line_price_rows(lines: DataFrame) -> DataFrame:
+    """Price rows of parsed CSV data lines (file_id, line_no, fields) that carry their
+    file's layout (:data:`LAYOUT_COLUMNS`) and :data:`FILE_COLUMNS`.
 
     A wide line yields one candidate charge per payer-plan column group (its
     plan label was built once, from the header); a tall line yields one
@@ -433,8 +440,7 @@ def csv_price_rows(layouts: DataFrame, registry: DataFrame, formats: Sequence[st
     candidate carries its parsed rate, and the line's charges are filtered
     (valid rate, a payer for tall lines, a chosen code) inside the generator.
     """
-    files = with_file_columns(layouts, registry)
-    lines = _with_codes(csv_data_lines(files, formats, _FILE_COLUMNS))
+    lines = _with_codes(lines)
     fields = F.col("fields")
     wide = F.transform(
         F.col("pairs"),
@@ -472,7 +478,7 @@ def csv_price_rows(layouts: DataFrame, registry: DataFrame, formats: Sequence[st
         "line_no",
         "format",
         "best",
-        *_FILE_COLUMNS,
+        *FILE_COLUMNS,
         strip_ws(field_at(fields, F.col("p_description"))).alias("name"),
         csv_billing_class(field_at(fields, F.col("p_setting"))).alias("billing_class"),
         _listed(strip_ws(field_at(fields, F.col("p_setting")))),
@@ -568,11 +574,15 @@ def json_price_rows(charge_files: DataFrame, registry: DataFrame) -> DataFrame:
         F.col("doc.last_updated_on").alias("meta_last_updated_on"),
         F.col("doc.version").alias("meta_version"),
     )
-    files = with_file_columns(docs, registry)
-    items = _items_of(files, _FILE_COLUMNS)
+    return item_price_rows(_items_of(with_file_columns(docs, registry), FILE_COLUMNS))
+
+
+def item_price_rows(items: DataFrame) -> DataFrame:
+    """Price rows of items of standard-charges JSON files (file_id, item, its chosen code
+    ``best``) that carry their file's :data:`FILE_COLUMNS`."""
     charges = items.select(
         "file_id",
-        *_FILE_COLUMNS,
+        *FILE_COLUMNS,
         "best",
         F.col("item.description").alias("description"),
         F.explode(F.when(F.col("best").isNotNull(), F.col("item.standard_charges"))).alias("ch"),
@@ -591,7 +601,7 @@ def json_price_rows(charge_files: DataFrame, registry: DataFrame) -> DataFrame:
     )
     payers = charges.select(
         "file_id",
-        *_FILE_COLUMNS,
+        *FILE_COLUMNS,
         "best",
         "description",
         F.col("ch.setting").alias("setting"),

@@ -64,7 +64,7 @@ def in_network_rows(file_id: int, content: str) -> list[tuple]:
         return []
     res = resolve(doc)
     version = doc.get("version")
-    version = version if version is not None and str(version).strip() != "" else "unknown"
+    version = version if version is not None else "unknown"
     rows = []
     for i, item in enumerate(doc.get("in_network") or [], 1):
         for r, entry in enumerate(item.get("negotiated_rates") or [], 1):
