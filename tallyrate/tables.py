@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyrate.session import checkpoint_dir
+
 PRICE_FACTS = "price_facts"
 HOSPITAL_REGISTRY = "hospital_registry"
 CHARGE_FILES = "charge_files"
@@ -44,3 +48,11 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back, so that steps which
+    use it several times don't compute it each time, and a lost executor costs little."""
+    path = f"{checkpoint_dir(df.sparkSession)}/tallyrate/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
