@@ -23,7 +23,7 @@ decimal types are summed as doubles, relative to each bucket's lower bound.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -215,41 +215,63 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str = "negotiated_ra
     return s.select(*keys, "median", "n")
 
 
-def exact_percentiles(
-    df: DataFrame, keys: Sequence[str], percents: Sequence[int], value: str = "negotiated_rate"
-) -> DataFrame:
-    """Key columns, ``n`` and the exact percentiles ``p<percent>`` of ``value``.
+def values_at(hist: DataFrame, keys: Sequence[str], places: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """Values at given places of each group, without sorting a whole group in one task.
 
-    With a group's values in order at positions 0 to n - 1, a percentile is the value
-    at its share of n - 1, interpolated linearly between the two neighbours. Hot groups
-    are split by value as in :func:`rate_summary`. Rows with a null ``value`` are
-    ignored."""
+    ``hist`` counts values: the key columns, ``v`` and ``c``, each value once per group.
+    With a group's n values in order at places 0 to n - 1, ``places`` names the wanted ones
+    as functions of n. Returns the keys, n and a column for each name. Values may be of any
+    numeric type and keep it."""
     keys = list(keys)
-    v, c, n = F.col("__v"), F.col("__c"), F.col("n")
-    values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("__v"))
-    hist = values.groupBy(*keys, value_bucket(v).alias("__b"), "__v").agg(F.count(F.lit(1)).alias("__c"))
+    hist = hist.select(*keys, value_bucket(F.col("v")).alias("__b"), "v", "c")
     up_to = (Window.unboundedPreceding, Window.currentRow)
-    in_bucket = Window.partitionBy(*keys, "__b").orderBy("__v").rowsBetween(*up_to)
+    in_bucket = Window.partitionBy(*keys, "__b").orderBy("v").rowsBetween(*up_to)
     by_bucket = Window.partitionBy(*keys).orderBy("__b").rowsBetween(*up_to)
-    buckets = hist.groupBy(*keys, "__b").agg(F.sum("__c").alias("__bn"))
+    buckets = hist.groupBy(*keys, "__b").agg(F.sum("c").alias("__bn"))
     buckets = buckets.select(
         *keys,
         "__b",
         (F.sum("__bn").over(by_bucket) - F.col("__bn")).alias("__before"),
         F.sum("__bn").over(Window.partitionBy(*keys)).alias("n"),
     )
-    rows = _join_on_keys(hist.withColumn("__upto", F.sum(c).over(in_bucket)), buckets, [*keys, "__b"])
+    rows = _join_on_keys(hist.withColumn("__upto", F.sum("c").over(in_bucket)), buckets, [*keys, "__b"])
     end = F.col("__before") + F.col("__upto")
-    found, columns = [], []
+    found = [
+        F.max(F.when(_holds(end - F.col("c"), end - 1, place), F.col("v"))).alias(name)
+        for name, place in places(F.col("n")).items()
+    ]
+    return rows.groupBy(*keys, "n").agg(*found)
+
+
+def middle_places(n: Column) -> dict[str, Column]:
+    """Where the two middle values stand; the same place twice if n is odd."""
+    return {"low": F.floor((n - 1) / 2), "high": F.floor(n / 2)}
+
+
+def exact_percentiles(
+    df: DataFrame, keys: Sequence[str], percents: Sequence[int], value: str = "negotiated_rate"
+) -> DataFrame:
+    """Key columns, ``n`` and the exact percentiles ``p<percent>`` of ``value``.
+
+    A percentile is the value at its share of n - 1, interpolated linearly between the two
+    neighbours. Hot groups are split by value, see :func:`values_at`. Rows with a null
+    ``value`` are ignored."""
+    keys = list(keys)
+    hist = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("v")).agg(F.count("*").alias("c"))
+
+    def rest(p: int, n: Column) -> Column:
+        return p * (n - 1) % 100
+
+    def places(n: Column) -> dict[str, Column]:
+        low = {p: ((p * (n - 1) - rest(p, n)) / 100).cast("long") for p in percents}
+        return {f"low{p}": at for p, at in low.items()} | {f"high{p}": F.least(at + 1, n - 1) for p, at in low.items()}
+
+    columns = []
     for p in percents:
-        rest = p * (n - 1) % 100
-        place = ((p * (n - 1) - rest) / 100).cast("long")
-        for name, at in ((f"__low{p}", place), (f"__high{p}", F.least(place + 1, n - 1))):
-            found.append(F.max(F.when(_holds(end - c, end - 1, at), v)).alias(name))
-        low, high = F.col(f"__low{p}"), F.col(f"__high{p}")
-        between = low * (1 - rest / 100) + high * (rest / 100)
-        columns.append(F.when((rest == 0) | (low == high), low).otherwise(between).alias(f"p{p}"))
-    return rows.groupBy(*keys, "n").agg(*found).select(*keys, "n", *columns)
+        low, high, part = F.col(f"low{p}"), F.col(f"high{p}"), rest(p, F.col("n"))
+        between = low * (1 - part / 100) + high * (part / 100)
+        columns.append(F.when((part == 0) | (low == high), low).otherwise(between).alias(f"p{p}"))
+    return values_at(hist, keys, places).select(*keys, "n", *columns)
 
 
 def rank_smaller(order_col: str, partition: Sequence[str] = ()) -> Column:
