@@ -31,7 +31,6 @@ from .words import WordBlock, text_blocks
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
 GROUP_PIECES = 4000
-_TURNS = 20
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -131,60 +130,62 @@ def _best_fit(lengths: list[int], size: int) -> list[list[int]]:
 def _give(bins: list[list[int]], fill: list[int], a: int, size: int, stock: list[tuple[int, int]]) -> bool:
     """Make bin ``a`` fuller with one or two pieces of emptier bins, for nothing or for
     one of its own. Of the exchanges that raise the sum of squared fills, take the one
-    that fills ``a`` most. ``stock`` lists the pieces of open bins as (length, bin)."""
+    that fills ``a`` most. ``stock`` lists the pieces of emptier bins as (length, bin)."""
 
     def largest(limit: int, skip: tuple[int, int] | None = None) -> tuple[int, int] | None:
         at = bisect_right(stock, (limit, len(bins)))
-        near = stock[max(0, at - 8) : at]
-        return next((x for x in reversed(near) if x[1] != a and x != skip and fill[x[1]] <= fill[a]), None)
+        while at and (stock[at - 1] == skip or fill[stock[at - 1][1]] > fill[a]):
+            at -= 1
+        return stock[at - 1] if at else None
 
     best, change = 0, None
     for out in {0, *bins[a]}:
         limit = out + size - fill[a]
         half = largest(limit // 2)
         for taken in ([largest(limit)], [half, half and largest(limit - half[0], half)]):
-            if None in taken:
+            if None in taken or sum(n for n, _ in taken) - out <= best:
                 continue
             gain = sum(n for n, _ in taken) - out
             after = {a: fill[a] + gain}
             for n, b in taken:
                 after[b] = after.get(b, fill[b]) - n
             after[taken[-1][1]] += out
-            rise = sum(v * v - fill[b] ** 2 for b, v in after.items())
-            if gain > best and rise > 0 and max(after.values()) <= size:
+            if sum(v * v - fill[b] ** 2 for b, v in after.items()) > 0 and max(after.values()) <= size:
                 best, change = gain, (out, taken, after)
     if change is None:
         return False
     out, taken, after = change
-    moves = [(n, b, a) for n, b in taken] + ([(out, a, taken[-1][1])] if out else [])
-    for n, source, target in moves:
-        stock.pop(bisect_right(stock, (n, source)) - 1)
-        insort(stock, (n, target))
-        bins[source].remove(n)
-        bins[target].append(n)
+    for n, b in taken:
+        stock.pop(bisect_right(stock, (n, b)) - 1)
+        bins[b].remove(n)
+        bins[a].append(n)
+    if out:
+        bins[a].remove(out)
+        bins[taken[-1][1]].append(out)
+        insort(stock, (out, taken[-1][1]))
     for b, v in after.items():
         fill[b] = v
     return True
 
 
 def pack(lengths: list[int], size: int) -> list[list[int]]:
-    """Bins of at most ``size`` that hold all ``lengths`` (each from 1 to ``size``)."""
+    """Bins of at most ``size`` that hold all ``lengths`` (each from 1 to ``size``). The
+    search ends when no exchange is left, or when fewer bins can't hold them."""
     bins = _best_fit(lengths, size)
     least = max(-(-sum(lengths) // size), sum(2 * n > size for n in lengths))
-    for _ in range(_TURNS):
-        if len(bins) <= least:
-            break
+    moved = True
+    while moved and len(bins) > least:
         fill = [sum(b) for b in bins]
-        part = [k for k in range(len(bins)) if fill[k] < size]
+        part = sorted((k for k in range(len(bins)) if fill[k] < size), key=lambda k: -fill[k])
         stock = sorted((n, k) for k in part for n in bins[k])
         moved = False
-        for k in sorted(part, key=lambda k: -fill[k]):
+        for k in part:
+            # Fuller bins have had their turn; from here on they only keep what they have.
+            for n in bins[k]:
+                stock.pop(bisect_right(stock, (n, k)) - 1)
             while bins[k] and fill[k] < size and _give(bins, fill, k, size, stock):
                 moved = True
-        count = len(bins)
         bins = [b for b in bins if b]
-        if not moved or len(bins) == count:
-            break
     return bins
 
 
