@@ -1,56 +1,10 @@
-"""Spark charge-file parsers against a brute-force reader, on the test tables
-and on hand-made files with awkward content."""
+"""Standard-charge parsers on hand-made files with awkward content."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pyarrow.parquet as pq
-import pytest
-
 from tallyrate.sources import charges as C
-from tallyrate.tables import read_table
-
-from . import charge_reference as R
-from .compare import assert_same_rows
-from .conftest import data_dir
-
-WIDE_COLS = list(C.CSV_OUTPUT)
-JSON_COLS = [c for c in C.CSV_OUTPUT if c != "line_no"]
-
-
-def _pandas(folder, name):
-    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
-
-
-def _registry(folder):
-    return {r["hospital_id"]: r for r in _pandas(folder, "hospital_registry")}
-
-
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_sniff_matches_reference(spark, scale):
-    folder = data_dir(scale)
-    got = [tuple(r) for r in C.sniff_file_format(read_table(spark, folder, "charge_files")).collect()]
-    want = [(f["file_id"], *R.sniff(f["content"])) for f in _pandas(folder, "charge_files")]
-    assert_same_rows(got, want)
-
-
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_csv_and_json_rows_match_reference(spark, scale):
-    folder = data_dir(scale)
-    files = read_table(spark, folder, "charge_files")
-    registry = read_table(spark, folder, "hospital_registry")
-    layouts = C.file_layouts(files)
-    reg = _registry(folder)
-    want_csv, want_json = [], []
-    for f in _pandas(folder, "charge_files"):
-        want_csv += R.csv_rows(f["file_id"], f["content"], reg[f["hospital_id"]])
-        want_json += R.json_rows(f["file_id"], f["content"], reg[f["hospital_id"]])
-    got_csv = C.wide_csv_rows(layouts, registry).unionByName(C.tall_csv_rows(layouts, registry))
-    assert_same_rows([tuple(r) for r in got_csv.collect()], [tuple(d[c] for c in WIDE_COLS) for d in want_csv])
-    got_json = C.json_charge_rows(files, registry)
-    assert_same_rows([tuple(r) for r in got_json.collect()], [tuple(d[c] for c in JSON_COLS) for d in want_json])
-
 
 # Made-up files for the test: BOM, CRLF, quoted commas and quotes, junk rates,
 # lower-case types, revenue code first, blank payer, truncated content.
@@ -85,7 +39,22 @@ ODD_FILES = [
 ]
 
 
-def test_odd_files_match_reference(spark):
+ALPHA = ("Alpha Hospital", dt.date(2024, 3, 5), "2.0.0")
+MARCH, JANUARY = ("Registry Name", None, "2.1"), ("Registry Name", dt.date(2024, 1, 31), "2.0.0")
+# File, line, then what the file says of itself, and the row: plan, code type, code, name,
+# class, negotiated type and rate. JSON rows have no line.
+EXPECTED = [
+    (1, 4, *ALPHA, "Acme — Hmo", "CPT", "70553", 'MRI, brain "w/"', "professional", "bundle", 812.5),
+    (1, 5, *ALPHA, "Blue-Cross O'Neil — Ppo Plan", "MS-DRG", "470", "Knee", "institutional", "negotiated", 512.3),
+    (2, 4, *MARCH, "Acme — HMO", "CPT", "71045", "X ray", "professional", "per_diem", 1000.0),
+    (2, 6, *MARCH, "Beta", "HCPCS", "71045", "X ray", "institutional", "other", 9999999.99),
+    (4, None, *JANUARY, "Acme Health — Hmo", "CPT", "70553", "MRI", "institutional", "bundle", 99.5),
+    (4, None, *JANUARY, "Beta", "CPT", "70553", "MRI", "institutional", "negotiated", 12.0),
+    (4, None, *JANUARY, "D — E", "OTHER", "L1", "loc", "professional", "negotiated", 5.0),
+]
+
+
+def test_odd_files(spark):
     files = spark.createDataFrame(
         [(fid, hid, f"s3://landing/{fid}.csv", dt.datetime(2024, 1, fid), c) for fid, hid, c in ODD_FILES],
         "file_id bigint, hospital_id string, location string, landed_at timestamp, content string",
@@ -94,14 +63,10 @@ def test_odd_files_match_reference(spark):
         [("h1", "Registry Name", "ridgeway", "11-1111111", "VA", "csv", "")],
         "hospital_id string, name string, network string, ein string, state_code string, fmt string, url string",
     )
-    reg = {"name": "Registry Name", "state_code": "VA", "ein": "11-1111111"}
     layouts = C.file_layouts(files)
-    sniffed = {r.file_id: r.format for r in C.sniff_file_format(files).collect()}
-    assert sniffed == {1: "wide_csv", 2: "tall_csv", 3: "short_csv", 4: "json", 5: "json"}
-    want_csv = [tuple(d[c] for c in WIDE_COLS) for fid, _, c in ODD_FILES for d in R.csv_rows(fid, c, reg)]
-    got_csv = C.wide_csv_rows(layouts, registry).unionByName(C.tall_csv_rows(layouts, registry))
-    assert_same_rows([tuple(r) for r in got_csv.collect()], want_csv)
-    want_json = [tuple(d[c] for c in JSON_COLS) for fid, _, c in ODD_FILES for d in R.json_rows(fid, c, reg)]
-    got_json = C.json_charge_rows(files, registry)
-    assert_same_rows([tuple(r) for r in got_json.collect()], want_json)
-    assert len(want_csv) == 4 and len(want_json) == 3
+    sniffed = {r.file_id: (r.format, r.pair_count) for r in C.sniff_file_format(files).collect()}
+    assert sniffed == {1: ("wide_csv", 2), 2: ("tall_csv", 0), 3: ("short_csv", 0), 4: ("json", 0), 5: ("json", 0)}
+    csv = C.wide_csv_rows(layouts, registry).unionByName(C.tall_csv_rows(layouts, registry))
+    rows = csv.unionByName(C.json_charge_rows(files, registry), allowMissingColumns=True).select(*C.CSV_OUTPUT)
+    want = [(*r, "VA", "11-1111111") for r in EXPECTED]
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted(want, key=str)

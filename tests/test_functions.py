@@ -23,7 +23,6 @@ from tallyrate.functions import (
 from tallyrate.plans.lookup import compare_prices, format_rate, is_code_query
 from tallyrate.tables import read_table
 
-from . import charge_reference as R
 from .conftest import data_dir
 
 
@@ -47,7 +46,7 @@ def test_round_half_away_matches_exact_decimal(spark):
 def test_title_case_and_strip(spark):
     texts = ["blue-cross o'neil", "ACME hmo", "", None, "x2y", "  élan vital "]
     got = [r[0] for r in _one_col(spark, texts, "string").select(title_case("v")).collect()]
-    assert got == [None if t is None else R.title(t) for t in texts]
+    assert got == ["Blue-Cross O'Neil", "Acme Hmo", "", None, "X2Y", "  Élan Vital "]
     # made-up padding with tabs, no-break and ideographic spaces
     padded = [" a ", "\t\nb\r\n", "\xa0c　", "  ", None, "d e", "\x1cx\x1f"]
     got = [r[0] for r in _one_col(spark, padded, "string").select(strip_ws("v")).collect()]
@@ -57,21 +56,20 @@ def test_title_case_and_strip(spark):
 def test_csv_fields_and_lines(spark):
     lines = ['"MRI, brain",70553,CPT,,', 'a,"he said ""hi""",', ',x,,y', "", "plain"]
     got = [r[0] for r in _one_col(spark, lines, "string").select(csv_fields("v")).collect()]
-    assert got[:3] == [R.fields(x) for x in lines[:3]]
+    assert got[:3] == [["MRI, brain", "70553", "CPT", "", ""], ["a", 'he said "hi"', ""], ["", "x", "", "y"]]
     assert got[4] == ["plain"]
     texts = ["﻿a\r\nb\nc\n", "a\n\n", "a\nb"]
     got = [r[0] for r in _one_col(spark, texts, "string").select(split_lines(drop_bom("v"))).collect()]
-    assert got == [R.lines_of(t.lstrip("﻿")) for t in texts]
+    assert got == [["a", "b", "c"], ["a", ""], ["a", "b"]]
 
 
 def test_safe_date_and_rate_text(spark):
     dates = ["2024-3-5", "2024", "01/31/2024", "", "2024-02-30", "2024-02-29", "0000-01-01", " 2024-01-01"]
     got = [r[0] for r in _one_col(spark, dates, "string").select(safe_date("v")).collect()]
-    assert got == [R.safe_date(d) for d in dates]
-    assert got[0] == dt.date(2024, 3, 5)
+    assert got == [dt.date(2024, 3, 5), None, None, None, None, dt.date(2024, 2, 29), None, None]
     rates = ["N/A", "$1,234.00", "1,234", "nan", "inf", "", "0", "10000000", " 512.30 ", "5.", ".5", "1e3", "-3"]
     got = [r[0] for r in _one_col(spark, rates, "string").select(rate_from_text("v")).collect()]
-    assert got == [R.rate(x) for x in rates]
+    assert got == [None] * 8 + [512.3, 5.0, 0.5, 1000.0, None]
 
 
 def test_format_rate_examples(spark):
