@@ -5,11 +5,11 @@
    value of the first round that reaches it. After as many rounds as there are bins,
    each further round fills one bin from all shingles, so that none stays empty. The
    share of equal bins estimates the similarity of two sets.
-2. Groups of bins make band keys. Documents that share one are candidates. They are
-   tied to the first document with that key, not to each other, so a key that many
-   documents share yields as many rows as documents. Ties whose fingerprints show
-   little similarity are dropped; the documents that lose theirs are tied to the first
-   among themselves, and so on until none is left.
+2. Groups of bins make band keys. Documents that share one are candidates. They aren't
+   all paired with each other: in turns, one of them is compared with the rest by
+   fingerprint, those that resemble it are tied to it, and it leaves with those that are
+   almost the same. A document that resembles one of the latter has been tied as well, so
+   none loses a near copy.
 3. Candidates connected by ties form a family. A family's texts meet in a task, where
    links are confirmed on the full sets. Large families are dealt out in blocks.
 
@@ -39,8 +39,10 @@ BINS = BANDS * BAND_BINS
 # Bits of 128 that may differ between the fingerprints of tied candidates: at 80 %
 # similarity 12 are expected, and over 34 once in a billion.
 MAX_BITS = 34
-# Documents left with one key that a task ties on its own.
-TASK_ROWS = 10_000
+# Bits within which a document stands for another while ties are made.
+SAME_BITS = 6
+# Documents with one key that a task ties on its own.
+TASK_ROWS = 100_000
 # Texts of one family that a task compares with each other.
 BLOCK_DOCS = 400
 # Texts that every block of a large family is compared with first.
@@ -50,6 +52,16 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
+def _bit_samples(count: int, bits: int) -> list[tuple[int, int]]:
+    """Masks that pick ``bits`` of a fingerprint's two halves."""
+    draw = np.random.default_rng(0)
+    chosen = [sum(1 << int(b) for b in draw.permutation(126)[:bits]) for _ in range(count)]
+    return [(c & (1 << 63) - 1, c >> 63) for c in chosen]
+
+
+_SAMPLES = _bit_samples(40, 8)
+
+
 def shingle_sets(block, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each document, sorted, and how many there are. A text
     of fewer than ``size`` words is one shingle."""
@@ -127,19 +139,22 @@ def _sketches(size: int):
     return run
 
 
-def _tie_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by (band, node); see :func:`_ties`."""
+def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ties (node, root) among the documents of each band. Rows come sorted by band."""
 
     def tie(band, node, bits1, bits2) -> Iterator[pa.RecordBatch]:
         while len(band):
             new = np.concatenate([[True], band[1:] != band[:-1]])
-            first = np.flatnonzero(new)[np.cumsum(new) - 1]
+            starts, own = np.flatnonzero(new), np.cumsum(new) - 1
+            first = starts[own]
             differ = np.bitwise_count((bits1 ^ bits1[first]).view(np.uint64)).astype(np.int64)
             differ += np.bitwise_count((bits2 ^ bits2[first]).view(np.uint64))
-            near = differ <= MAX_BITS
-            tied = near & (node != node[first])
-            yield pa.RecordBatch.from_arrays([pa.array(node[tied]), pa.array(node[first[tied]])], names=["node", "root"])
-            band, node, bits1, bits2 = (x[~near] for x in (band, node, bits1, bits2))
+            # What resembles a leaving document is at most this much further from the first.
+            further = np.maximum.reduceat(np.where(differ <= SAME_BITS, differ, 0), starts)[own]
+            tied = (differ <= MAX_BITS + further) & (node != node[first])
+            if tied.any():
+                yield pa.RecordBatch.from_arrays([pa.array(node[tied]), pa.array(node[first[tied]])], names=["node", "root"])
+            band, node, bits1, bits2 = (x[differ > SAME_BITS] for x in (band, node, bits1, bits2))
 
     held = [np.zeros(0, np.int64)] * 4
     for batch in batches:
@@ -151,27 +166,24 @@ def _tie_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from tie(*held)
 
 
-def _ties(members: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Tie the ``members`` (band, node, bits1, bits2) of each band to its first node, as
-    ``firsts`` (band, node) names it, if their fingerprints are similar. What isn't
-    similar is tied to the first of what is left, until nothing is: (node, root)."""
-    columns = ["band", "node", "bits1", "bits2"]
-    differ = F.expr("bit_count(bits1 ^ first.bits1) + bit_count(bits2 ^ first.bits2)")
-    ties = None
-    while True:
-        first = members.join(firsts, ["band", "node"]).select("band", F.struct(*columns[1:]).alias("first"))
-        pairs = members.join(first.dropDuplicates(["band"]), "band").withColumn("near", differ <= MAX_BITS)
-        pairs = staged(pairs.where("node != first.node").select(*columns, F.col("first.node").alias("root"), "near"), "ties")
-        found = pairs.where("near").select("node", "root")
-        ties = ties.union(found) if ties else found
-        left = pairs.where("not near").select(columns)
-        sizes = left.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-        large = staged(sizes.where(F.col("n") > TASK_ROWS).select("band", "node"), "large-bands")
-        small = left.join(large.select("band"), "band", "left_anti").repartition("band").sortWithinPartitions("band", "node")
-        ties = ties.union(small.mapInArrow(_tie_rest, "node long, root long"))
-        if large.isEmpty():
-            return ties
-        members, firsts = left.join(large.select("band"), "band", "left_semi"), large
+def _ties(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Tie the ``members`` (band, node, bits1, bits2) of each band: (node, root).
+
+    ``large`` lists the bands with too many members for one task. These are split by parts
+    of the fingerprint first: 40 samples of 8 bits, of which near copies at 80 %
+    similarity share one but for 1 pair in 100,000. What has a sample of bits in common
+    goes to one task, each set of equal fingerprints as one row."""
+    columns = ["node", "bits1", "bits2"]
+    in_large = members.join(large.select("band"), "band", "left_semi")
+    same = in_large.groupBy("band", "bits1", "bits2").agg(F.min("node").alias("root"))
+    stands = F.col("root").alias("node")
+    equal = in_large.join(same, ["band", "bits1", "bits2"]).where("node != root").select("node", "root")
+    samples = F.explode(F.array(*[F.struct(F.lit(k), F.expr(f"bits1 & {a}L"), F.expr(f"bits2 & {b}L")) for k, (a, b) in enumerate(_SAMPLES)]))
+    split = same.select("band", stands, "bits1", "bits2", samples.alias("sample"))
+    split = split.select(F.xxhash64("band", "sample").alias("band"), *columns)
+    small = members.join(large.select("band"), "band", "left_anti").select("band", *columns)
+    dealt = small.union(split).repartition("band").sortWithinPartitions("band", "node")
+    return dealt.mapInArrow(_tie, "node long, root long").union(equal)
 
 
 def _groups(nodes, values, count, old, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -287,10 +299,9 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     base = staged(sketches, "sketches")
     members = base.select(F.explode("bands").alias("band"), "node", "bits1", "bits2")
     # Few keys are shared: find those first, so that the rest stays where it is.
-    shared = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    shared = staged(shared.select("band", F.col("low").alias("node")), "bands")
-    members = roughly_in(members, shared, "band")
-    stars = components(_ties(members, shared))
+    shared = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
+    shared = staged(shared.where("low != high").select("band", "n"), "bands")
+    stars = components(_ties(roughly_in(members, shared, "band"), shared.where(F.col("n") > TASK_ROWS)))
     families = stars.select("node", F.col("root").alias("family")).union(stars.select("root", "root").distinct())
 
     # Of documents with equal sets, one is compared and the smallest doc_id counts.

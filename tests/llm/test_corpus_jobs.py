@@ -15,7 +15,7 @@ from tallyrate.llm.inner_product import largest_products
 from tallyrate.llm.languages import identify_languages, learn_languages
 from tallyrate.llm.licenses import license_notices
 from tallyrate.llm.near_copies import MAX_BITS, _ties, near_copy_groups, without_near_copies
-from tallyrate.llm.packing import pack, pack_documents
+from tallyrate.llm.packing import _best_fit, pack, pack_documents
 from tallyrate.llm.personal_data import personal_data, without_personal_data
 from tallyrate.llm.quality import quality_verdicts
 from tallyrate.llm.repeated_text import remove_repeated_text
@@ -80,14 +80,42 @@ def test_one_row_of_each_group_stays(spark):
     assert remove_repeated_text(kept).where("n_removed > 0").count() == 0
 
 
-@pytest.mark.parametrize("task_rows", [0, 100])
-def test_dropped_ties_are_made_among_the_rest(spark, monkeypatch, task_rows):
-    monkeypatch.setattr("tallyrate.llm.near_copies.TASK_ROWS", task_rows)
-    low = (1 << MAX_BITS + 1) - 1
-    members = [(7, 1, 0, 0), (7, 2, low, 0), (7, 3, low, 1), (7, 4, 0, 1), (7, 5, -1, -1), (7, 6, -1, -2), (8, 1, 0, 0), (8, 9, 0, 3)]
-    members = spark.createDataFrame(members, "band long, node long, bits1 long, bits2 long")
-    firsts = spark.createDataFrame([(7, 1), (8, 1)], "band long, node long")
-    assert rows(_ties(members, firsts)) == [(3, 2), (4, 1), (6, 5), (9, 1)]
+def linked(pairs: list[tuple[int, int]]) -> dict[int, int]:
+    """The smallest member of each one's group."""
+    root = {x: x for pair in pairs for x in pair}
+    for _ in root:
+        for a, b in pairs:
+            root[a] = root[b] = min(root[a], root[b])
+    return root
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_no_near_copy_is_left_without_a_tie(spark, large):
+    """Fingerprints at all distances, many with a third one between them."""
+    draw = random.Random(12)
+    members = []
+    for family in range(6):
+        base = draw.getrandbits(126)
+        for k in range(60):
+            # Each differs from the one before in some bits, so the family is a chain.
+            base ^= sum(1 << b for b in draw.sample(range(126), 10 if large else draw.choice([1, 12, MAX_BITS])))
+            half = [base & (1 << 63) - 1, base >> 63]
+            members.append((7 + family % 2, 100 * family + k, *half))
+    table = spark.createDataFrame(members, "band long, node long, bits1 long, bits2 long")
+    bands = spark.createDataFrame([(7,), (8,)], "band long")
+    root = linked(rows(_ties(table, bands if large else bands.where("false"))))
+    for (band, a, *x), (other, b, *y) in zip(members, members[1:]):
+        if band == other and a // 100 == b // 100:
+            assert root[a] == root[b], sum((u ^ v).bit_count() for u, v in zip(x, y))
+
+
+def test_one_large_band_of_dissimilar_documents(spark):
+    draw = random.Random(13)
+    members = [(1, k, draw.getrandbits(63), draw.getrandbits(63)) for k in range(30_000)]
+    members += [(1, 40_000 + k, a ^ 5, b) for k, (_, _, a, b) in enumerate(members[:50])]
+    table = spark.createDataFrame(members, "band long, node long, bits1 long, bits2 long")
+    ties = set(rows(_ties(table, spark.createDataFrame([(1,)], "band long"))))
+    assert {(40_000 + k, k) for k in range(50)} <= {(max(t), min(t)) for t in ties} and len(ties) < 200
 
 
 def test_large_families_are_joined_across_blocks(spark, monkeypatch):
@@ -177,10 +205,23 @@ def test_subwords_are_those_of_the_model(spark):
     plain = ["under der Brücke", "  two  spaces\n\nand   lines ", "漢字かな交じり文 " * 9, "a" * 300, words(9, 80), "reading unhappily, 1234 times"]
     docs = spark.createDataFrame(list(enumerate(plain)), "doc_id long, text string")
     want = dict(enumerate(SentencePieceProcessor(model_file=model).encode(plain)))
-    for size in (20_000, 7):
+    for size in (20_000, 7, 40):
         assert {r.doc_id: r.ids for r in encode_subwords(docs, model, chunk_chars=size).collect()} == want
 
 
+def test_one_letter_repeated_is_encoded_in_chunks(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    text = "a" * 100_001
+    (got,) = encode_subwords(spark.createDataFrame([(1, text)], "doc_id long, text string"), model, chunk_chars=9_999).collect()
+    assert got.ids == SentencePieceProcessor(model_file=model).encode(text)
+
+
+def test_packing_makes_exchanges():
+    lengths = random.Random(2).choices(range(600, 760), k=400)
+    # Three to a sequence is the best there is; longest first leaves many with two.
+    assert len(pack(lengths, 2048)) < 0.95 * len(_best_fit(lengths, 2048))
+
+
 def test_archives_round_trip(spark, scratch_dir):
     page = "<p>" + "ö\r\n\r\nWARC/1.1\r\n" * 3000
     pages = [(1, "http://a.example/ x", page), (2, None, page), (3, "u", None), (4, "u", "short"), (5, "u", "short")]
