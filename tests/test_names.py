@@ -1,69 +1,52 @@
-"""Name normaliser: brute-force vocabulary on the test tables, held-out
-accuracy, and a small made-up table with awkward spellings."""
+"""Name normaliser on made-up names, and on names of the test tables that are misspelled
+on purpose after learning."""
 
 from __future__ import annotations
 
-import collections
-
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tallyrate.plans.names import learn_vocabulary, normalize_names, procedure_name_normaliser
+from tallyrate.plans.names import counted_names, learn_abbreviations, learn_vocabulary, procedure_name_normaliser
 from tallyrate.tables import read_table
 
 from .conftest import data_dir
 
-
-def _brute_vocabulary(names):
-    counts = collections.Counter()
-    for n in names:
-        if n is None or not n.strip():
-            continue
-        form = n.strip()
-        counts[(form.lower(), form)] += 1
-    best = {}
-    for (key, form), n in counts.items():
-        rank = (form != form.upper(), n, -len(form), form)
-        if key not in best or rank > best[key][0]:
-            best[key] = (rank, form)
-    return {k: v[1] for k, v in best.items()}
-
-
-def test_vocabulary_matches_brute_force(spark):
-    folder = data_dir("sf0.01")
-    rows = pq.read_table(f"{folder}/price_facts.parquet", columns=["name", "is_current"]).to_pylist()
-    want = _brute_vocabulary([r["name"] for r in rows if r["is_current"]])
-    facts = read_table(spark, folder, "price_facts").where("is_current")
-    got = {r.key: r.canonical for r in learn_vocabulary(facts).collect()}
-    assert got == want
+SHORT = {"left": "lt", "bilateral": "bilat", "without": "w/o", "contrast": "contr", "replacement": "repl", "anesthesia": "anesth"}
 
 
-def test_held_out_upper_case_rows_map_to_mixed_case_names(spark):
-    folder = data_dir("sf0.01")
-    facts = read_table(spark, folder, "price_facts").where("name IS NOT NULL")
-    upper = facts.where("name = upper(name) AND name <> lower(name)")
-    train = facts.subtract(upper)
-    out = normalize_names(upper, learn_vocabulary(train)).select("name", "normalized_name").collect()
-    assert out
-    hits = sum(1 for r in out if r.normalized_name and r.normalized_name.lower() == r.name.strip().lower()
-               and r.normalized_name != r.normalized_name.upper())
-    assert hits / len(out) >= 0.95
+def table(spark, rows):
+    facts = spark.createDataFrame(rows, "billing_code_type string, billing_code string, name string")
+    return facts.select("*", F.lit(True).alias("is_current"), F.lit(None).cast("string").alias("normalized_name"))
 
 
 def test_made_up_spellings(spark):
-    # made-up rows for the test: case variants, extra blanks, a missing name
-    facts = spark.createDataFrame(
-        [
-            ("CPT", "1", " Knee repair ", True),
-            ("CPT", "1", "KNEE REPAIR", True),
-            ("CPT", "1", "knee repair", True),
-            ("CPT", "1", "Knee repair", True),
-            ("CPT", "1", None, True),
-            ("CPT", "2", "MRI", True),
-        ],
-        "billing_code_type string, billing_code string, name string, is_current boolean",
-    ).withColumn("normalized_name", F.lit(None).cast("string"))
-    got = {(r.billing_code, r.name): r.normalized_name for r in procedure_name_normaliser(facts).collect()}
-    assert got[("1", "KNEE REPAIR")] == "Knee repair"
-    assert got[("1", None)] == "Knee repair"
-    assert got[("2", "MRI")] == "MRI"
+    rows = [("1", "Knee repair"), ("1", " KNEE REPAIR "), ("1", "repair, knee"), ("1", "Knee repair"), ("1", None), ("2", "MRI"), ("3", None), ("1", " ")]
+    rows += [("4", "Brain MRI with contrast"), ("5", "Brain MRI without contrast"), ("5", "Brain MRI w/o contrast"), ("5", "Brain MRI with contrast"), ("6", "Hip exam with anesthesia"), ("7", "Hip exam w/o anesthesia"), ("8", "Blood panel, level 5"), ("9", "Blood panel, level 55")]
+    got = procedure_name_normaliser(table(spark, [("CPT", *r) for r in rows]))
+    names = {(r.billing_code, r.name): r.normalized_name for r in got.collect()}
+    assert got.count() == len(rows)
+    assert {names["1", n] for n in (" KNEE REPAIR ", "repair, knee", None, " ")} == {"Knee repair"}
+    assert names["5", "Brain MRI w/o contrast"] == "Brain MRI without contrast" and names["5", "Brain MRI with contrast"] == "Brain MRI with contrast"
+    assert names["2", "MRI"] == "MRI" and names["3", None] is None and names["9", "Blood panel, level 55"] == "Blood panel, level 55"
+
+
+def test_held_out_names(spark):
+    """Half of the codes show each abbreviation beside the full name; the other half only
+    use it."""
+    facts = read_table(spark, data_dir("sf0.01"), "price_facts").where("name is not null")
+    plain = facts.select("billing_code_type", "billing_code", F.trim("name").alias("name")).where("name != upper(name)").distinct()
+    rows, asked = [], []
+    for k, r in enumerate(plain.orderBy("billing_code", "name").collect()):
+        words = r.name.lower().replace(",", "").split()
+        short = next((w for w in words if w in SHORT), None)
+        rows.append((r.billing_code_type, r.billing_code, r.name))
+        if short:
+            changed = " ".join(SHORT[w] if w == short else w for w in reversed(words))
+            if k % 4:
+                rows.append((r.billing_code_type, r.billing_code, changed))
+            else:
+                asked.append((changed, r.name))
+                rows.append((r.billing_code_type, "new" + r.billing_code, changed))
+    names = counted_names(table(spark, rows))
+    found = {r.form: r.canonical for r in learn_vocabulary(names, learn_abbreviations(names)).collect()}
+    right = [found[changed] == found[name] for changed, name in asked]
+    assert len(right) > 50 and sum(right) / len(right) >= 0.95
