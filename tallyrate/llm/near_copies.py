@@ -174,16 +174,22 @@ def _ties(members: DataFrame, large: DataFrame) -> DataFrame:
     similarity share one but for 1 pair in 100,000. What has a sample of bits in common
     goes to one task, each set of equal fingerprints as one row."""
     columns = ["node", "bits1", "bits2"]
+    members = members.select("band", *columns)
+    if large.isEmpty():
+        return _dealt(members)
+    members = staged(members, "members")
     in_large = members.join(large.select("band"), "band", "left_semi")
-    same = in_large.groupBy("band", "bits1", "bits2").agg(F.min("node").alias("root"))
-    stands = F.col("root").alias("node")
+    same = staged(in_large.groupBy("band", "bits1", "bits2").agg(F.min("node").alias("root")), "fingerprints")
     equal = in_large.join(same, ["band", "bits1", "bits2"]).where("node != root").select("node", "root")
-    samples = F.explode(F.array(*[F.struct(F.lit(k), F.expr(f"bits1 & {a}L"), F.expr(f"bits2 & {b}L")) for k, (a, b) in enumerate(_SAMPLES)]))
-    split = same.select("band", stands, "bits1", "bits2", samples.alias("sample"))
+    samples = F.array(*[F.struct(F.lit(k), F.expr(f"bits1 & {a}L"), F.expr(f"bits2 & {b}L")) for k, (a, b) in enumerate(_SAMPLES)])
+    split = same.select("band", F.col("root").alias("node"), "bits1", "bits2", F.explode(samples).alias("sample"))
     split = split.select(F.xxhash64("band", "sample").alias("band"), *columns)
-    small = members.join(large.select("band"), "band", "left_anti").select("band", *columns)
-    dealt = small.union(split).repartition("band").sortWithinPartitions("band", "node")
-    return dealt.mapInArrow(_tie, "node long, root long").union(equal)
+    return _dealt(members.join(large.select("band"), "band", "left_anti").union(split)).union(equal)
+
+
+def _dealt(members: DataFrame) -> DataFrame:
+    dealt = members.repartition("band").sortWithinPartitions("band", "node")
+    return dealt.mapInArrow(_tie, "node long, root long")
 
 
 def _groups(nodes, values, count, old, percent: int) -> tuple[np.ndarray, np.ndarray]:
