@@ -143,6 +143,9 @@ def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ties (node, root) among the documents of each band. Rows come sorted by band."""
 
     def tie(band, node, bits1, bits2) -> Iterator[pa.RecordBatch]:
+        # What ties connect so far: only ties between two groups are needed.
+        group = np.arange(len(band))
+        renamed = group.copy()
         while len(band):
             new = np.concatenate([[True], band[1:] != band[:-1]])
             starts, own = np.flatnonzero(new), np.cumsum(new) - 1
@@ -151,10 +154,12 @@ def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             differ += np.bitwise_count((bits2 ^ bits2[first]).view(np.uint64))
             # What resembles a leaving document is at most this much further from the first.
             further = np.maximum.reduceat(np.where(differ <= SAME_BITS, differ, 0), starts)[own]
-            tied = (differ <= MAX_BITS + further) & (node != node[first])
+            tied = (differ <= MAX_BITS + further) & (group != group[first])
             if tied.any():
                 yield pa.RecordBatch.from_arrays([pa.array(node[tied]), pa.array(node[first[tied]])], names=["node", "root"])
-            band, node, bits1, bits2 = (x[differ > SAME_BITS] for x in (band, node, bits1, bits2))
+                renamed[group[tied]] = group[first[tied]]
+                group = renamed[group]
+            band, node, bits1, bits2, group = (x[differ > SAME_BITS] for x in (band, node, bits1, bits2, group))
 
     held = [np.zeros(0, np.int64)] * 4
     for batch in batches:
