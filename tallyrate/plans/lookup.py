@@ -135,7 +135,7 @@ def compare_stats(facts: DataFrame, procedure: str, state: str, limit: int = 50)
     agg = rows.agg(
         F.min(RATE).alias("min_rate"),
         F.max(RATE).alias("max_rate"),
-        F.element_at(sorted_rates, (F.floor(F.count(RATE) / 2) + 1).cast("int")).alias("median_rate"),
+        F.get(sorted_rates, F.floor(F.count(RATE) / 2).cast("int")).alias("median_rate"),
         F.avg(RATE).alias("mean_rate"),
         F.count(RATE).alias("rate_count"),
     )
@@ -150,7 +150,7 @@ def price_tier(facts: DataFrame, procedure: str, state: str, limit: int = 50) ->
     rows = compare_prices(facts, procedure, state, limit)
     whole = Window.partitionBy(F.lit(0))
     rates = F.sort_array(F.collect_list(RATE).over(whole))
-    m = F.element_at(rates, (F.floor(F.count(RATE).over(whole) / 2) + 1).cast("int"))
+    m = F.get(rates, F.floor(F.count(RATE).over(whole) / 2).cast("int"))
     ratio = F.col(RATE) / F.col("__m")
     return rows.withColumn("__m", m).select(
         "network_name",
