@@ -6,7 +6,8 @@ reveals it even where the entity itself is removed, as the name beside an addres
 does. How much a term reveals is read from the corpus: the pointwise mutual
 information of term and entity, as a share of the entity's own information content.
 It is 1 if the term occurs only where the entity does, and 0 if the two are
-independent. Terms from a threshold on are personal data too.
+independent. Terms from a threshold on are personal data too,
+wherever they stand in a text that holds the entity.
 
 All of this counts different documents: near copies of a document count as one, however
 many there are. They are told by keys from a similarity sketch; a document that shares a
@@ -16,6 +17,7 @@ key with an earlier one is a copy.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -95,23 +97,34 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _neighbours(text: str, spans: list[tuple[int, int, int]], words: int) -> Iterator[tuple]:
-    """(entity, term, start, end) for the terms near each entity."""
-    taken = [(a, b) for _, a, b in spans]
-    reach = 40 * words
+def _terms(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """(start, end) of the terms of a text outside its entities."""
+    found, free = [], 0
+    for start, end in [*sorted((a, b) for _, a, b in spans), (len(text), len(text))]:
+        if free < start:
+            found += [m.span() for m in _TERM.finditer(text, free, start)]
+        free = max(free, end)
+    return found
+
+
+def _neighbours(text: str, spans: list[tuple[int, int, int]], words: int) -> set[tuple[str, str]]:
+    """(entity, term) for the ``words`` terms nearest to each entity on either side, however
+    far away they are."""
+    if not spans:
+        return set()
+    terms = _terms(text, spans)
+    starts = [a for a, _ in terms]
+    near = set()
     for _, start, end in spans:
-        lo, hi = max(0, start - reach), min(len(text), end + reach)
-        left = [(m[0], lo + m.start(), lo + m.end()) for m in _TERM.finditer(text[lo:start]) if m.start() or not lo]
-        right = [(m[0], end + m.start(), end + m.end()) for m in _TERM.finditer(text[end:hi]) if end + m.end() < hi or hi == len(text)]
-        for term, a, b in left[-words:] + right[:words]:
-            if not any(a < y and x < b for x, y in taken):
-                yield text[start:end], term.lower(), a, b
+        left, right = bisect_left(starts, start), bisect_left(starts, end)
+        near |= {(text[start:end], text[a:b].lower()) for a, b in terms[max(0, left - words) : left] + terms[right : right + words]}
+    return near
 
 
 _SPAN = "struct<kind:int,start:int,stop:int>"
 _FOUND = (
     f"doc_id long, key long, spans array<{_SPAN}>, "
-    "near array<struct<entity:string,term:string,start:int,stop:int>>, copy_keys array<long>"
+    "near array<struct<entity:string,term:string>>, copy_keys array<long>"
 )
 
 
@@ -128,7 +141,7 @@ def _copy_keys(texts: pa.Array) -> pa.Array:
 
 def _scan(words: int, has_copies: bool):
     span = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("stop", pa.int32())])
-    near = pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("stop", pa.int32())])
+    near = pa.struct([("entity", pa.string()), ("term", pa.string())])
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for row, texts in text_blocks(batch.column("text")):
@@ -137,7 +150,7 @@ def _scan(words: int, has_copies: bool):
             for text in texts.to_pylist():
                 spans = find_personal_data(text)
                 found.append([dict(zip(("kind", "start", "stop"), x)) for x in spans])
-                around.append([dict(zip(("entity", "term", "start", "stop"), x)) for x in _neighbours(text, spans, words)])
+                around.append([dict(zip(("entity", "term"), x)) for x in _neighbours(text, spans, words)])
             keys = _copy_keys(texts) if has_copies else pa.array([[]] * len(texts), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [own.column("doc_id"), own.column("key"), pa.array(found, pa.list_(span)), pa.array(around, pa.list_(near)), keys],
@@ -195,6 +208,16 @@ def _count_terms(shared):
     return run
 
 
+def _places(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Where the ``terms`` of each text stand in it."""
+    found = []
+    for text, terms in zip(batch.column("text").to_pylist(), map(set, batch.column("terms").to_pylist())):
+        places = [x for x in _terms(text, find_personal_data(text)) if text[slice(*x)].lower() in terms]
+        found.append([{"kind": KINDS.index("term"), "start": a, "stop": b} for a, b in places])
+    span = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("stop", pa.int32())])
+    yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found, pa.list_(span))], names=["key", "terms"])
+
+
 def _copies(base: DataFrame) -> DataFrame:
     """row and key of the documents that share a copy key with an earlier row. The others
     are the first with each of their keys."""
@@ -228,7 +251,7 @@ def personal_data(
     scanned = read.mapInArrow(per_batch(_scan(context_words, has_copies)), _FOUND)
     base = staged(scanned.withColumn("row", F.monotonically_increasing_id()), "personal")
     only_spans = base.select("doc_id", "key", "spans")
-    near = base.select("row", F.inline("near"))
+    near = base.select("row", "key", F.inline("near"))
     if near.isEmpty():
         return only_spans
     copies = staged(_copies(base), "copies")
@@ -256,14 +279,13 @@ def personal_data(
     terms = texts.mapInArrow(per_batch(_count_terms(shared)), "term string, times long")
     terms = terms.groupBy("term").agg(F.sum("times").alias("with_term"))
     flagged = pairs.join(terms, "term").where(reveals("with_term")).select("entity", "term")
-    kind = F.lit(KINDS.index("term")).alias("kind")
-    added = (
-        near.join(flagged, ["entity", "term"])
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_set(F.struct(kind, "start", "stop"))).alias("terms"))
-    )
+    # A term that gives an entity away does so wherever it stands in a text with the entity.
+    wanted = near.select("key", "entity").distinct().join(flagged, "entity").groupBy("key").agg(F.collect_set("term").alias("terms"))
+    wanted = staged(wanted, "revealing")
+    where = roughly_in(read.select("key", "text"), wanted, "key").join(wanted, "key").dropDuplicates(["key"])
+    added = where.mapInArrow(per_batch(_places), f"key long, terms array<{_SPAN}>")
     spans = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms"))
-    return base.join(added, "row", "left").select("doc_id", "key", spans.alias("spans"))
+    return base.join(added, "key", "left").select("doc_id", "key", spans.alias("spans"))
 
 
 def _mask(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

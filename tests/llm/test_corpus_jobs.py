@@ -170,6 +170,18 @@ def test_names_on_copied_pages(spark):
     assert all("Winterbourne <email>" in masked[i] for i in range(115, 165))
 
 
+def test_names_far_from_their_address(spark):
+    # Names and addresses are made up.
+    apart = [f"{words(i, 20)} Quillfeather{' .' * 300} jo.q@ex.org {words(50 + i, 20)}" for i in range(8)]
+    listed = [f"{words(100 + i, 20)} Winterbourne a.bcd@one{i}.org, e.fgh@two{i}.org, w@ex.org {words(150 + i, 20)}" for i in range(8)]
+    beside = [f"{words(200 + i, 20)} Harrowgate h@ex.org {words(250 + i, 20)}" for i in range(8)]
+    twice = f"Harrowgate {words(290, 60)} h@ex.org {words(291, 60)} HARROWGATE"
+    texts = [*apart, *listed, *beside, twice, *(words(300 + i, 20) for i in range(40))]
+    masked = without_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    masked = {r.row.doc_id: r.text for r in masked}
+    assert not any(name in masked[i].lower() for i in range(25) for name in ("quillfeather", "winterbourne", "harrowgate"))
+
+
 def test_names_with_capitals_outside_ascii(spark):
     # Names and addresses are made up.
     names = ["Émilienne", "Ждановская", "ΘΕΟΔΟΣ"]
