@@ -31,6 +31,8 @@ from .words import WordBlock, text_blocks
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
 GROUP_PIECES = 4000
+# Parts that the tokeniser encodes at a time: it returns some hundred bytes for each token.
+LOOK_UP_PARTS = 4096
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -68,6 +70,8 @@ class _Encoder(PartCache):
 
     def __init__(self, model: str):
         super().__init__()
+        # A task has one core; threads of the tokeniser's own would only hold memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.model = model
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
@@ -80,7 +84,10 @@ class _Encoder(PartCache):
         return cls.now
 
     def look_up(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return in_a_row([e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
+        lots = [parts[k : k + LOOK_UP_PARTS] for k in range(0, len(parts), LOOK_UP_PARTS)]
+        found = [in_a_row([e.ids for e in self.tokenizer.encode_batch_fast(x, add_special_tokens=False)]) for x in lots]
+        ids, size = zip(*found)
+        return np.concatenate(ids), np.concatenate(size)
 
 
 def _tokenised(shared, size: int):

@@ -90,15 +90,17 @@ def _sketch(window: int, bits: int) -> Callable:
                     np.bitwise_or.at(seen, slot, bit)
                     np.bitwise_or.at(again, slot[more], bit[more])
         if flags.any():
-            yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(flags.tobytes(), 1)], pa.binary())], names=["sketch"])
+            yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(flags, 1)], pa.binary())], names=["sketch"])
 
     return run
 
 
 def _merge(a: bytes, b: bytes) -> bytes:
     """Add two sketches of counters that stop at two."""
-    (a1, a2), (b1, b2) = (np.frombuffer(zlib.decompress(x), np.uint8).reshape(2, -1) for x in (a, b))
-    return zlib.compress((a1 | b1).tobytes() + (a2 | b2 | (a1 & b1)).tobytes(), 1)
+    a, b = (np.frombuffer(zlib.decompress(x), np.uint8).reshape(2, -1) for x in (a, b))
+    merged = a | b
+    merged[1] |= a[0] & b[0]
+    return zlib.compress(merged, 1)
 
 
 class _Repeated:
